@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roostlake.plans import jobs
+from roostlake.session import scratch_path
+from roostlake.sources import logs
 from roostlake.operators import counts as cnt
 from roostlake.operators import crowding as crowd
 from roostlake.operators import devices as dev
@@ -316,3 +319,43 @@ def commands(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return dev.move_outcomes(commands(spark, folder), load(spark, folder, "switch_events"))
+
+
+# --- Whole jobs (they write under the cluster's checkpoint folder) -------------------
+
+def appended_reading_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings appended to a fresh reading-log table; the table's content after the write."""
+    location = scratch_path(spark, "reading-log")
+    logs.append_log(_readings(spark, folder), location, logs.READING_LOG_SCHEMA, logs.READING_LOG_DEFAULTS)
+    stored = logs.read_table(spark, location, logs.READING_LOG_SCHEMA)
+    return stored.select("id", "site_id", "ts", "temperature_c", "humidity_pct", "temperature_status",
+                         "humidity_status", "feeder_status", "waterer_status", "date")
+
+
+def ingested_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.sensor_ingest(spark, load(spark, folder, "sensor_lines"), scratch_path(spark, "reading-log"))
+
+
+def snapshot_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.risk_snapshot_cycle(spark, _readings(spark, folder), load(spark, folder, "cv_counts"),
+                                    load(spark, folder, "weather_payloads"), scratch_path(spark, "snapshots"))
+
+
+def count_log(spark: SparkSession, folder: str) -> DataFrame:
+    out = jobs.count_change_job(spark, load(spark, folder, "camera_frames"), load(spark, folder, "frame_boxes"),
+                                scratch_path(spark, "count-log"))
+    return out.select("site_id", "ts", "frame_id", "number_of_chickens", "egg_count")
+
+
+def crowding(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.crowding_job(load(spark, folder, "camera_frames"), load(spark, folder, "frame_boxes"),
+                             load(spark, folder, "cv_counts"), scratch_path(spark, "crowding-reports"))
+
+
+def device_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.device_command_job(load(spark, folder, "control_patches"), load(spark, folder, "switch_events"),
+                                   load(spark, folder, "sun_payloads"))
+
+
+def seeds(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.recover_state(_readings(spark, folder), load(spark, folder, "cv_counts"))

@@ -30,3 +30,11 @@ def is_finite(col: Column) -> Column:
 def decimal_text(col: Column) -> Column:
     """True when a text holds only a finite decimal number (optionally signed, with exponent)."""
     return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
+    """Start of the epoch-aligned window of ``seconds`` holding a naive timestamp (UTC session)."""
+    micros = F.unix_micros(ts.cast("timestamp"))
+    size = seconds * 1000000
+    start = F.floor(micros / size) * size + offset_windows * size
+    return F.timestamp_micros(start.cast("long")).cast("timestamp_ntz")

@@ -150,6 +150,7 @@ def window_aggregates(samples: DataFrame, p: SensorParams = SensorParams()) -> D
     agg = samples.groupBy("site_id", w.start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.max("ts").alias("ts"),
+        F.max("line_id").alias("last_line_id"),
         (F.sum("temperature1_c") + F.sum("temperature2_c")).alias("t_sum"),
         (F.sum("humidity1_pct") + F.sum("humidity2_pct")).alias("h_sum"),
         F.avg("ultrasonic1_cm").alias("feeder_cm"),
