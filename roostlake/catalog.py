@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roostlake.plans import jobs
+from roostlake.streaming import streams
 from roostlake.session import scratch_path
 from roostlake.sources import logs
 from roostlake.operators import counts as cnt
@@ -359,3 +360,21 @@ def device_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seeds(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.recover_state(_readings(spark, folder), load(spark, folder, "cv_counts"))
+
+
+# --- Streams (run over the landed files until drained) -------------------------------
+
+def count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.count_change_stream(spark, folder, scratch_path(spark, "count-stream"))
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.sensor_ingest_stream(spark, folder, scratch_path(spark, "sensor-stream"))
+
+
+def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.risk_snapshot_stream(spark, folder, scratch_path(spark, "risk-stream"))
+
+
+def command_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.device_command_stream(spark, folder, scratch_path(spark, "device-stream"))

@@ -35,7 +35,7 @@ def _latest(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataF
 # --- Sensor ingest ------------------------------------------------------------------
 
 STATION_SCHEMA = ("site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, "
-                  "nh3_ppm double, m double")
+                  "nh3_ppm double, m double, minutes int")
 
 
 def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
@@ -43,8 +43,8 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
                     seeds: DataFrame | None = None) -> DataFrame:
     """Gas fallback chain and the station's mold index over windows, in one ordered pass.
 
-    ``seeds``: site_id, h2s_ppm, co2_ppm, nh3_ppm (the last stored window) and
-    mold_risk_score (0-100); the mold minutes restart at 0.
+    ``seeds``: site_id, seed_h2s_ppm, seed_co2_ppm, seed_nh3_ppm (the last
+    window's values), seed_m and seed_minutes (the station's mold state).
     """
     fallback = {"h2s_ppm": p.h2s_fallback, "co2_ppm": p.co2_fallback, "nh3_ppm": p.nh3_fallback}
     gases = [(c, d) for c, _, d in sen.GASES]
@@ -53,8 +53,7 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
         cols += [f"{c}_known", f"{c}_nulls"]
     seed_df = None
     if seeds is not None:
-        seed_df = seeds.select("site_id", *[F.col(c).alias(f"seed_{c}") for c, _ in gases],
-                               (F.coalesce(F.col("mold_risk_score"), F.lit(0.0)) / 100.0 * 6.0).alias("seed_m"))
+        seed_df = seeds.select("site_id", *[f"seed_{c}" for c, _ in gases], "seed_m", "seed_minutes")
 
     def ok(x):
         return x is not None and x == x
@@ -63,7 +62,8 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
         if seed is None:
             return [None, None, None, 0.0, 0]
         return [float(getattr(seed, f"seed_{c}")) if ok(getattr(seed, f"seed_{c}")) else None for c, _ in gases] \
-            + [float(seed.seed_m) if ok(seed.seed_m) else 0.0, 0]
+            + [float(seed.seed_m) if ok(seed.seed_m) else 0.0,
+               int(seed.seed_minutes) if ok(seed.seed_minutes) else 0]
 
     def step(state, row):
         vals = []
@@ -76,18 +76,22 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
             else:
                 vals.append(round(known / row.samples, digits))
         m, minutes, *_ = mold_ops.mold_step(state[3], state[4], row.temperature_c, row.humidity_pct, mold_p)
-        return vals + [m, minutes], (row.site_id, row.window_start, *vals, m)
+        return vals + [m, minutes], (row.site_id, row.window_start, *vals, m, minutes)
 
     return scan_in_order(windows.select(*cols), ["site_id"], ["window_start"], init, step, STATION_SCHEMA,
                          seeds=seed_df)
 
 
-def sensor_readings_from_lines(lines: DataFrame, p: SensorParams = SensorParams(),
-                               seeds: DataFrame | None = None) -> DataFrame:
-    """Raw lines to stored five-minute readings (the reading-log columns)."""
-    parsed = sl.parse_sensor_lines(lines, tz=p.tz)
-    agg = sen.window_aggregates(sen.repaired_samples(parsed, p), p)
-    chain = station_windows(agg, p, seeds=seeds)
+def readings_from_parsed(parsed: DataFrame, p: SensorParams = SensorParams(),
+                         chain_seeds: DataFrame | None = None,
+                         distance_seeds: DataFrame | None = None) -> DataFrame:
+    """Parsed samples to five-minute readings (the reading-log columns).
+
+    Also keeps window_start and the station state after each window (m,
+    minutes) so a later run or batch can resume from it.
+    """
+    agg = sen.window_aggregates(sen.repaired_samples(parsed, p, seeds=distance_seeds), p)
+    chain = station_windows(agg, p, seeds=chain_seeds)
     # A window's id is its newest line's id: unique, and stable across reruns.
     w = agg.join(chain, ["site_id", "window_start"]).withColumnRenamed("last_line_id", "id")
     w = sen.with_fill_levels(w)
@@ -104,7 +108,15 @@ def sensor_readings_from_lines(lines: DataFrame, p: SensorParams = SensorParams(
         "nh3_ppm", climate.nh3_level(F.col("nh3_ppm")).alias("nh3_level"),
         score.alias("mold_risk_score"), climate.mold_score_status(score).alias("mold_risk_status"),
         F.lit(False).alias("door_open"), F.lit(False).alias("ventilation_on"),
-        F.col("faults").alias("error"), "window_start")
+        F.col("faults").alias("error"), "window_start", "m", "minutes")
+
+
+def chain_seeds_from_log(stored: DataFrame) -> DataFrame:
+    """Station seeds from a stored reading log: last gas values; mold index = score / 100 * 6."""
+    last = _latest(stored, "site_id", ["ts", "id"], ["ts", "h2s_ppm", "co2_ppm", "nh3_ppm", "mold_risk_score"])
+    return last.select("site_id", "ts", *[F.col(c).alias(f"seed_{c}") for c, _, _ in sen.GASES],
+                       (F.coalesce("mold_risk_score", F.lit(0.0)) / 100.0 * 6.0).alias("seed_m"),
+                       F.lit(0).alias("seed_minutes"))
 
 
 def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
@@ -118,7 +130,7 @@ def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
     seeds = None
     new_lines = lines
     if stored is not None:
-        seeds = _latest(stored, "site_id", ["ts", "id"], ["ts", "h2s_ppm", "co2_ppm", "nh3_ppm", "mold_risk_score"])
+        seeds = chain_seeds_from_log(stored)
         parsed_ts = sl.parse_sensor_lines(lines, tz=p.tz).select("line_id", "site_id", "ts")
         cutoff = seeds.select("site_id", F.col("ts").alias("__cut"))
         keep = (parsed_ts.join(cutoff, "site_id", "left")
@@ -126,7 +138,7 @@ def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
                         | (F.col("ts") >= window_start(F.col("__cut"), p.window_seconds, 1)))
                 .select("line_id"))
         new_lines = lines.join(keep, "line_id", "left_semi")
-    rows = sensor_readings_from_lines(new_lines, p, seeds=seeds)
+    rows = readings_from_parsed(sl.parse_sensor_lines(new_lines, tz=p.tz), p, chain_seeds=seeds)
     logs.append_log(rows, reading_log, logs.READING_LOG_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
     return logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
 
