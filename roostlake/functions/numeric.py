@@ -38,3 +38,24 @@ def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
     size = seconds * 1000000
     start = F.floor(micros / size) * size + offset_windows * size
     return F.timestamp_micros(start.cast("long")).cast("timestamp_ntz")
+
+
+_SCALE = 2.0 ** 80
+_SPLIT = 2.0 ** 40
+
+
+def exact_sum(col: Column) -> Column:
+    """Aggregate: the correctly rounded sum of a double column (like ``math.fsum``).
+
+    Each value times 2**80 is an integer (for |x| >= 2**-28); it is split into
+    two parts that fit a long, the parts are summed as DECIMAL integers (exact,
+    so the result does not depend on row order or on how Spark merges partial
+    aggregates) and the total is rounded to a double once.
+    """
+    scaled = col * F.lit(_SCALE)
+    high = F.floor(scaled / F.lit(_SPLIT))
+    low = (scaled - high.cast("double") * F.lit(_SPLIT)).cast("long")
+    s_high = F.sum(high.cast("decimal(38,0)"))
+    s_low = F.sum(low.cast("decimal(38,0)"))
+    total = s_high * F.lit(int(_SPLIT)).cast("decimal(38,0)") + s_low
+    return total.cast("double") / F.lit(_SCALE)

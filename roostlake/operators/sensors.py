@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostlake.functions import climate
+from roostlake.functions import numeric
 from roostlake.functions.numeric import round_exact
 from roostlake.functions.recurrence import scan_in_order
 from roostlake.functions.scans import carry_last
@@ -144,18 +145,26 @@ def repaired_samples(parsed: DataFrame, p: SensorParams = SensorParams(),
 
 # --- Windows ------------------------------------------------------------------------
 
+def exact_sum(col: str) -> Column:
+    return numeric.exact_sum(F.col(col))
+
+
 def window_aggregates(samples: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
-    """One row per site and epoch-aligned window with every sum the later steps need."""
+    """One row per site and epoch-aligned window with every sum the later steps need.
+
+    Pooled means follow the station's formula (sum(t1) + sum(t2)) / (2 n) with
+    each field's sum exact, so rounding at decimal ties is reproducible.
+    """
     w = F.window("ts", p.window)
     agg = samples.groupBy("site_id", w.start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.max("ts").alias("ts"),
         F.max("line_id").alias("last_line_id"),
-        (F.sum("temperature1_c") + F.sum("temperature2_c")).alias("t_sum"),
-        (F.sum("humidity1_pct") + F.sum("humidity2_pct")).alias("h_sum"),
+        (exact_sum("temperature1_c") + exact_sum("temperature2_c")).alias("t_sum"),
+        (exact_sum("humidity1_pct") + exact_sum("humidity2_pct")).alias("h_sum"),
         F.avg("ultrasonic1_cm").alias("feeder_cm"),
         F.avg("ultrasonic2_cm").alias("drinker_cm"),
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_known") for c, _, _ in GASES],
+        *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(f"{c}_known") for c, _, _ in GASES],
         *[F.count_if(F.col(f"{c}_null")).alias(f"{c}_nulls") for c, _, _ in GASES],
         F.array_compact(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("__tags"),
     )
