@@ -33,6 +33,15 @@ CASES = [
     (catalog.gated, "daytime_frame_counts.sql"),
     (catalog.weather_table, "weather_conditions.sql"),
     (catalog.weather_fallbacks, "weather_fallback_share.sql"),
+    (catalog.heat_episodes, "heat_alert_runs.sql"),
+    (catalog.weather_at_readings, "weather_at_reading.sql"),
+    (catalog.air_property_table, "indoor_outdoor_air.sql"),
+    (catalog.readings_per_tick, "reading_per_tick.sql"),
+    (catalog.count_log, "frame_count_changes.sql"),
+    (catalog.heatmap, "chicken_cell_heat.sql"),
+    (catalog.sun_times, "local_sun_times.sql"),
+    (catalog.schedule, "door_schedule.sql"),
+    (catalog.appended_reading_log, "reading_log_append.sql"),
 ]
 
 
