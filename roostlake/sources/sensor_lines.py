@@ -20,9 +20,11 @@ MEASURES = [
     "ultrasonic1_cm", "ultrasonic2_cm", "h2s_ppm", "co2_ppm", "nh3_ppm",
 ]
 
-# White space removed around a line: ASCII blanks and the Unicode separators.
-_OUTER_SPACE = (r"^[\s\u001c-\u001f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-                r"|[\s\u001c-\u001f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+$")
+# White space removed around a line: ASCII blanks and the Unicode separators
+# (the characters Python's str.strip removes).
+_OUTER_SPACE = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+                + "".join(chr(c) for c in range(0x2000, 0x200b))
+                + "\u2028\u2029\u202f\u205f\u3000")
 
 _ISO_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
 
@@ -41,8 +43,8 @@ def _classified(lines: DataFrame, tz: str) -> DataFrame:
     The variant document is built in its own projection and referenced by
     attribute afterwards, so the parse runs once per line.
     """
-    text = F.regexp_replace(F.col("value"), _OUTER_SPACE, "")
-    staged = lines.withColumn("__text", text)
+    text = F.btrim(F.col("value"), F.lit(_OUTER_SPACE))
+    staged = _spread(lines).withColumn("__text", text)
     staged = staged.withColumn(
         "__doc", F.when(F.col("__text") != "", F.call_function("try_parse_json", F.col("__text"))))
     doc = F.col("__doc")
@@ -70,6 +72,24 @@ def _classified(lines: DataFrame, tz: str) -> DataFrame:
                          *[c.alias(n) for n, c in cols.items()])
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Hash-spread raw lines on the dedupe key when the scan yields too few tasks.
+
+    Parsing is the costly step, so it must run on every core.  A scan of few,
+    large files can produce fewer partitions than the cluster has cores; such
+    input is repartitioned on (site_id, line_id), the key of the dedupe that
+    follows, which then reuses that partitioning instead of shuffling again.
+    A scan that is already wide is left alone (the parse runs before the
+    dedupe's shuffle, which then carries only the parsed columns in use).
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(2 * cores, "site_id", "line_id")
+
+
 def _dedupe(df: DataFrame) -> DataFrame:
     # Rows with the same line_id are whole copies of one landing.  The dedupe is
     # an aggregate, so later filters on parsed columns stay above it.
