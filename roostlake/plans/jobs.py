@@ -24,6 +24,7 @@ from roostlake.params import ControlCycleParams, CrowdingParams, MoldParams, Sen
 from roostlake.sources import logs
 from roostlake.sources import payloads as pay
 from roostlake.sources import sensor_lines as sl
+from roostlake.session import stage
 
 
 def _latest(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
@@ -138,7 +139,9 @@ def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
                         | (F.col("ts") >= window_start(F.col("__cut"), p.window_seconds, 1)))
                 .select("line_id"))
         new_lines = lines.join(keep, "line_id", "left_semi")
-    rows = readings_from_parsed(sl.parse_sensor_lines(new_lines, tz=p.tz), p, chain_seeds=seeds)
+    # The parsed lines feed both passes of the distance carry; stage them once.
+    parsed = stage(sl.parse_sensor_lines(new_lines, tz=p.tz), "parsed-lines")
+    rows = readings_from_parsed(parsed, p, chain_seeds=seeds)
     logs.append_log(rows, reading_log, logs.READING_LOG_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
     return logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
 
