@@ -122,6 +122,10 @@ def heat_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return rd.heat_alert_episodes(rd.heat_risk(_valid(spark, folder)))
 
 
+def heat_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return rd.daily_heat_exposure(rd.heat_risk(_valid(spark, folder)))
+
+
 def mold_condition_table(spark: SparkSession, folder: str) -> DataFrame:
     return mold.mold_conditions(_valid(spark, folder))
 
@@ -201,6 +205,10 @@ def fan_rates(spark: SparkSession, folder: str) -> DataFrame:
     return vent.fan_rate(_readings(spark, folder), load(spark, folder, "cv_counts"), _weather(spark, folder))
 
 
+def ventilation_days(spark: SparkSession, folder: str) -> DataFrame:
+    return vent.daily_ventilation(fan_rates(spark, folder))
+
+
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return vent.risk_snapshots(_readings(spark, folder), load(spark, folder, "cv_counts"),
                                _weather(spark, folder))

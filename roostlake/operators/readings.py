@@ -126,6 +126,23 @@ def heat_alert_episodes(risk: DataFrame) -> DataFrame:
             .drop("__anchor"))
 
 
+def daily_heat_exposure(risk: DataFrame) -> DataFrame:
+    """Per site and day: scored readings, how many were MEDIUM or HIGH, and the day's peaks.
+
+    ``risk`` is ``heat_risk`` output.  A dashboard view of how long the flock
+    was exposed to heat stress each day; partial aggregation keeps the
+    shuffle at one row per site, day and task.
+    """
+    level = F.col("level")
+    return (risk.groupBy("site_id", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(level.startswith("MEDIUM")).alias("medium_readings"),
+                 F.count_if(level.startswith("HIGH")).alias("high_readings"),
+                 F.max("thi").alias("max_thi"), F.max("score").alias("max_score"),
+                 F.max("streak_min").alias("max_streak_min"))
+            .withColumn("high_share", F.col("high_readings") / F.col("readings")))
+
+
 def controller_inputs(valid: DataFrame) -> DataFrame:
     """Readings shaped for the fan controller: RH as a fraction, missing H2S as 0."""
     return valid.select("id", "site_id", "ts", F.col("temperature_c").alias("t_in"),

@@ -33,6 +33,7 @@ CASES = [
     (catalog.gated, "daytime_frame_counts.sql"),
     (catalog.weather_table, "weather_conditions.sql"),
     (catalog.weather_fallbacks, "weather_fallback_share.sql"),
+    (catalog.heat_exposure, "daily_heat_exposure.sql"),
     (catalog.heat_episodes, "heat_alert_runs.sql"),
     (catalog.weather_at_readings, "weather_at_reading.sql"),
     (catalog.air_property_table, "indoor_outdoor_air.sql"),

@@ -138,3 +138,19 @@ def test_mold_index_resumes_from_seeds(spark):
     split = {r.id: (r.m, r.minutes) for r in head.unionByName(tail).collect()}
     assert set(split) == set(whole)
     assert all(_close(split[k][0], whole[k][0]) and split[k][1] == whole[k][1] for k in whole)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_ventilation_sums_fan_rates(spark, folder):
+    path = data_dir(folder)
+    groups = defaultdict(list)
+    for r in catalog.fan_rates(spark, path).collect():
+        groups[(r.site_id, r.tick.date())].append(r.fan_rate_m3h)
+    got = {(r.site_id, r.day): r for r in catalog.ventilation_days(spark, path).collect()}
+    assert set(got) == set(groups) and groups
+    for k, rates in groups.items():
+        row = got[k]
+        assert row.cycles == len(rates)
+        assert _close(row.mean_rate_m3h, sum(rates) / len(rates))
+        assert row.max_rate_m3h == max(rates)
+        assert row.full_rate_cycles == sum(x >= 150.0 for x in rates)
