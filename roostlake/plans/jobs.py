@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from roostlake.functions import climate
 from roostlake.functions.numeric import round_exact, window_start
@@ -120,18 +121,60 @@ def chain_seeds_from_log(stored: DataFrame) -> DataFrame:
                        F.lit(0).alias("seed_minutes"))
 
 
+DISTANCE_CARRY_SCHEMA = T.StructType([
+    T.StructField("site_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("ultrasonic1_cm", T.DoubleType()), T.StructField("ultrasonic2_cm", T.DoubleType())])
+
+
+def _carry_location(reading_log: str) -> str:
+    # Folders starting with "_" are invisible to readers of the log table itself.
+    return f"{reading_log.rstrip('/')}/_distance_carry"
+
+
+def last_distances(parsed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per site: the newest sample time and the last non-null feeder and drinker distances.
+
+    Samples with a junk distance are ignored, as the forward fill drops them.
+    ``earlier`` (same columns) supplies a distance a site has not sent again.
+    """
+    kept = parsed.filter(~F.array_contains("junk", "ultrasonic1_cm") & ~F.array_contains("junk", "ultrasonic2_cm"))
+    order = F.struct("ts", "line_id")
+    new = kept.groupBy("site_id").agg(
+        F.max("ts").alias("ts"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ["ultrasonic1_cm", "ultrasonic2_cm"]])
+    if earlier is None:
+        return new
+    old = earlier.select("site_id", *[F.col(c).alias(f"__old_{c}") for c in ["ts", "ultrasonic1_cm", "ultrasonic2_cm"]])
+    both = new.join(old, "site_id", "full")
+    return both.select("site_id", F.coalesce("ts", "__old_ts").alias("ts"),
+                       *[F.coalesce(c, f"__old_{c}").alias(c) for c in ["ultrasonic1_cm", "ultrasonic2_cm"]])
+
+
+def _stored_distances(spark: SparkSession, reading_log: str) -> DataFrame | None:
+    try:
+        carry = spark.read.schema(DISTANCE_CARRY_SCHEMA).parquet(_carry_location(reading_log))
+    except AnalysisException:
+        return None
+    return _latest(carry, "site_id", ["ts"], ["ts", "ultrasonic1_cm", "ultrasonic2_cm"])
+
+
 def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
                   p: SensorParams = SensorParams()) -> DataFrame:
     """Append the readings of lines newer than the log's last window.
 
-    Seeds (last gas values and the station's mold score) come from the log's
-    newest row per site.  Returns the log's content after the write.
+    Seeds come from what earlier runs stored: the last gas values and the
+    station's mold score from the log's newest row per site, and the last
+    feeder and drinker distances from a small carry table kept beside the log.
+    Lines for windows the log already holds are not processed again.  Returns
+    the log's content after the write.
     """
     stored = logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
     seeds = None
+    distances = None
     new_lines = lines
     if stored is not None:
         seeds = chain_seeds_from_log(stored)
+        distances = _stored_distances(spark, reading_log)
         parsed_ts = sl.parse_sensor_lines(lines, tz=p.tz).select("line_id", "site_id", "ts")
         cutoff = seeds.select("site_id", F.col("ts").alias("__cut"))
         keep = (parsed_ts.join(cutoff, "site_id", "left")
@@ -141,8 +184,10 @@ def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
         new_lines = lines.join(keep, "line_id", "left_semi")
     # The parsed lines feed both passes of the distance carry; stage them once.
     parsed = stage(sl.parse_sensor_lines(new_lines, tz=p.tz), "parsed-lines")
-    rows = readings_from_parsed(parsed, p, chain_seeds=seeds)
+    distance_seeds = None if distances is None else distances.select("site_id", "ultrasonic1_cm", "ultrasonic2_cm")
+    rows = readings_from_parsed(parsed, p, chain_seeds=seeds, distance_seeds=distance_seeds)
     logs.append_log(rows, reading_log, logs.READING_LOG_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
+    last_distances(parsed, distances).write.mode("append").parquet(_carry_location(reading_log))
     return logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
 
 
