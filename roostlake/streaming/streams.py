@@ -8,15 +8,16 @@ table (see ``roostlake.streaming.common``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roostlake.functions.numeric import window_start
 from roostlake.operators import counts as cnt
 from roostlake.operators import devices as dev
+from roostlake.operators import readings as rd
 from roostlake.operators import sensors as sen
-from roostlake.params import SensorParams
+from roostlake.params import ControlCycleParams, SensorParams
 from roostlake.plans import jobs
 from roostlake.sources import payloads as pay
 from roostlake.sources import sensor_lines as sl
@@ -162,24 +163,44 @@ def sensor_ingest_stream(spark: SparkSession, folder: str, out_dir: str, p: Sens
 
 # --- Risk snapshots -----------------------------------------------------------------
 
+def newest_valid_readings(readings: DataFrame, n: int) -> DataFrame:
+    """The newest ``n`` valid readings of each site by (ts, id), all columns kept.
+
+    Ranked first within each site and day, then among the at most n rows per
+    day that survive, so no task ranks a whole site.
+    """
+    valid = rd.valid_environment(readings)
+    order = [F.col("ts").desc(), F.col("id").desc()]
+    per_day = Window.partitionBy("site_id", F.to_date("ts")).orderBy(*order)
+    top_days = valid.withColumn("__r", F.row_number().over(per_day)).filter(F.col("__r") <= n).drop("__r")
+    per_site = Window.partitionBy("site_id").orderBy(*order)
+    return top_days.withColumn("__r", F.row_number().over(per_site)).filter(F.col("__r") <= n).drop("__r")
+
+
 def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
-                         available_now: bool = True) -> DataFrame:
+                         available_now: bool = True,
+                         p: ControlCycleParams = ControlCycleParams()) -> DataFrame:
     """Heat, mold and fan snapshots as stored readings arrive, seeded from earlier snapshots.
 
-    Counts and weather are read as they stand when each batch runs.  Each batch
-    adds the cycles after the last stored snapshot, so a re-run batch adds
-    nothing twice.  Returns the snapshot table.
+    Counts and weather are read as they stand when each batch runs.  Besides
+    the snapshot table, a batch keeps only each site's newest valid readings
+    (the heat streak's look-back plus the newest reading a later tick may
+    fall back on), so a batch reads its own rows and that short tail, never
+    the whole history.  Each batch adds the cycles after the last stored
+    snapshot, so a re-run batch adds nothing twice.  Returns the snapshot
+    table.
     """
     readings = read_stream(spark, folder, "sensor_readings", max_files)
     tables = BatchTables(spark, out_dir)
     snapshot_log = f"{out_dir}/snapshots"
+    keep = max(p.heat.lookback, 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.write(batch, "readings", batch_id)
-        stored = tables.read_all("readings", SCHEMAS["sensor_readings"])
-        seen = stored.filter(F.col("batch") <= batch_id).drop("batch")
-        jobs.risk_snapshot_cycle(spark, seen, load(spark, folder, "cv_counts"),
-                                 load(spark, folder, "weather_payloads"), snapshot_log)
+        tail = tables.read_latest("tail", SCHEMAS["sensor_readings"], batch_id)
+        pool = batch if tail is None else batch.unionByName(tail)
+        jobs.risk_snapshot_cycle(spark, pool, load(spark, folder, "cv_counts"),
+                                 load(spark, folder, "weather_payloads"), snapshot_log, p)
+        tables.write(newest_valid_readings(pool, keep), "tail", batch_id)
 
     run_to_completion(readings, handle, f"{out_dir}/_checkpoint", available_now)
     out = jobs.logs.read_table(spark, snapshot_log, jobs.SNAPSHOT_SCHEMA)

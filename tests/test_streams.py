@@ -39,3 +39,34 @@ def test_count_stream_survives_restarts(spark, folder):
     whole = sorted(tuple(r[c] for c in cols) for r in catalog.count_log(spark, src).collect())
     assert streamed == whole
     assert len(whole) > 0
+
+
+def _land_readings(src: str, dst: str, pieces: int, upto: int) -> None:
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW r AS SELECT *, ntile({pieces}) OVER (ORDER BY ts NULLS FIRST, id) - 1 AS piece "
+                f"FROM '{src}/sensor_readings.parquet'")
+    for i in range(upto + 1):
+        target = os.path.join(dst, f"sensor_readings-{i}.parquet")
+        if not os.path.exists(target):
+            con.execute(f"COPY (SELECT * EXCLUDE (piece) FROM r WHERE piece = {i}) TO '{target}' (FORMAT parquet)")
+    for name in ["cv_counts", "weather_payloads"]:
+        target = os.path.join(dst, f"{name}.parquet")
+        if not os.path.exists(target):
+            con.execute(f"COPY (SELECT * FROM '{src}/{name}.parquet') TO '{target}' (FORMAT parquet)")
+
+
+def test_snapshot_stream_equals_one_run(spark):
+    src = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="risk-stream-")
+    for upto in range(3):
+        _land_readings(src, landing, 3, upto)
+        got = streams.risk_snapshot_stream(spark, landing, out, max_files=1)
+    whole = catalog.snapshot_cycle(spark, src)
+    cols = ["site_id", "created_at", "reading_id", "heat_risk_score", "high_thi_streak_minutes", "mold_index_m",
+            "mold_consecutive_unfavourable_minutes", "fan_rate_m3h", "prev_rate_m3h", "decision_reason"]
+
+    def key(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in (r[c] for c in cols))
+                      for r in df.collect())
+    assert key(got) == key(whole)
