@@ -166,15 +166,13 @@ def sensor_ingest_stream(spark: SparkSession, folder: str, out_dir: str, p: Sens
 def newest_valid_readings(readings: DataFrame, n: int) -> DataFrame:
     """The newest ``n`` valid readings of each site by (ts, id), all columns kept.
 
-    Ranked first within each site and day, then among the at most n rows per
-    day that survive, so no task ranks a whole site.
+    ``row_number() <= n`` lets Spark keep at most n rows per site in each task
+    before the shuffle (a partial group limit), so a busy site ships n rows
+    per task, not its batch.
     """
-    valid = rd.valid_environment(readings)
-    order = [F.col("ts").desc(), F.col("id").desc()]
-    per_day = Window.partitionBy("site_id", F.to_date("ts")).orderBy(*order)
-    top_days = valid.withColumn("__r", F.row_number().over(per_day)).filter(F.col("__r") <= n).drop("__r")
-    per_site = Window.partitionBy("site_id").orderBy(*order)
-    return top_days.withColumn("__r", F.row_number().over(per_site)).filter(F.col("__r") <= n).drop("__r")
+    order = Window.partitionBy("site_id").orderBy(F.col("ts").desc(), F.col("id").desc())
+    return (rd.valid_environment(readings).withColumn("__r", F.row_number().over(order))
+            .filter(F.col("__r") <= n).drop("__r"))
 
 
 def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
