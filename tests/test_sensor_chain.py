@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-import station_reference as ref
+import station_rules as ref
 from roostlake import catalog
 from conftest import data_dir
 
