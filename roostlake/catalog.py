@@ -330,6 +330,10 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return dev.move_outcomes(commands(spark, folder), load(spark, folder, "switch_events"))
 
 
+def reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return dev.move_reliability(outcomes(spark, folder))
+
+
 # --- Whole jobs (they write under the cluster's checkpoint folder) -------------------
 
 def appended_reading_log(spark: SparkSession, folder: str) -> DataFrame:

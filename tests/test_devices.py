@@ -81,3 +81,18 @@ def test_move_outcomes(spark, folder):
                 if ts <= e <= ts + timedelta(seconds=70) and (top if value == "open" else bottom)]
         assert o.outcome == ("success" if hits else "error")
         assert o.done_at == (min(hits) if hits else None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_move_reliability(spark, folder):
+    path = data_dir(folder)
+    groups = defaultdict(list)
+    for o in catalog.outcomes(spark, path).collect():
+        groups[(o.site_id, o.ts.date(), o.device)].append(o)
+    got = {(r.site_id, r.day, r.device): r for r in catalog.reliability(spark, path).collect()}
+    assert set(got) == set(groups) and groups
+    for k, rows in groups.items():
+        ok = [(o.done_at - o.ts).total_seconds() for o in rows if o.outcome == "success"]
+        r = got[k]
+        assert (r.moves, r.successes, r.errors) == (len(rows), len(ok), len(rows) - len(ok))
+        assert (r.mean_move_s is None) if not ok else math.isclose(r.mean_move_s, sum(ok) / len(ok), rel_tol=1e-12)

@@ -59,3 +59,15 @@ def test_detect_objects_filters_labels_and_confidence(spark):
     assert not [b for b in got if b[1] == "cat"]
     strict = detect_objects(frames, _grid_detector, min_confidence=0.5)
     assert strict.filter("label = 'egg'").count() == 0
+
+
+def test_narrow_sensor_scan_is_spread_once(spark):
+    # One partition of made-up lines; the parse must not run in a single task, and the
+    # dedupe must reuse the spreading shuffle instead of adding its own.
+    from roostlake.sources.sensor_lines import parse_sensor_lines
+    lines = spark.createDataFrame(
+        [(i, i % 3, dt.datetime(2025, 6, 3, 10, 0), '{"temperature1_c": 20}') for i in range(40)],
+        "line_id long, site_id long, ingest_ts timestamp_ntz, value string").coalesce(1)
+    plan = parse_sensor_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(site_id" in plan
