@@ -64,3 +64,42 @@ def test_exact_rounding_ties_to_even_on_the_binary_value(spark):
     df = spark.createDataFrame([(2.675,), (0.125,), (-0.125,), (1.005,)], "x double")
     got = [r.y for r in df.select(round_exact(F.col("x"), 2).alias("y")).collect()]
     assert got == [round(2.675, 2), round(0.125, 2), round(-0.125, 2), round(1.005, 2)]
+
+
+def test_sun_times_zones_refetches_and_fallbacks(spark):
+    from roostlake.operators import devices as dev
+    from roostlake.sources import payloads as pay
+    d = dt.date
+    rows = [
+        # Across the spring clock change in Brussels: 05:10 UTC is 07:10 local summer time.
+        (1, d(2025, 3, 30), dt.datetime(2025, 3, 29, 23, 0), "Europe/Brussels",
+         '{"results": {"sunrise": "2025-03-30T05:10:00+00:00", "sunset": "2025-03-30T17:55:00Z"}, "status": "OK"}'),
+        # Made-up failure bodies of the kind the sun service returns.
+        (1, d(2025, 3, 31), dt.datetime(2025, 3, 30, 23, 0), "Europe/Brussels", '{"status": "INVALID_REQUEST"}'),
+        (1, d(2025, 4, 1), dt.datetime(2025, 3, 31, 23, 0), "Europe/Brussels", "upstream timeout"),
+        # A refetch: the later fetch wins.
+        (1, d(2025, 4, 2), dt.datetime(2025, 4, 1, 23, 0), "Europe/Brussels",
+         '{"results": {"sunrise": "2025-04-02T05:00:00+00:00", "sunset": "2025-04-02T18:00:00+00:00"}}'),
+        (1, d(2025, 4, 2), dt.datetime(2025, 4, 2, 1, 0), "Europe/Brussels",
+         '{"results": {"sunrise": "2025-04-02T05:01:00+00:00", "sunset": "2025-04-02T18:01:00+00:00"}}'),
+        # A site whose only day lacks a sunset: backup times.
+        (2, d(2025, 6, 3), dt.datetime(2025, 6, 2, 23, 0), "Europe/Brussels",
+         '{"results": {"sunrise": "2025-06-03T03:30:00+00:00"}}'),
+    ]
+    payloads = spark.createDataFrame(
+        rows, "site_id long, requested_date date, fetched_at timestamp_ntz, tz string, body string")
+    times = {(r.site_id, r.requested_date): r for r in pay.parse_sun_times(payloads).collect()}
+    assert set(times) == {(1, d(2025, 3, 30)), (1, d(2025, 4, 2))}
+    assert times[(1, d(2025, 3, 30))].sunrise == dt.datetime(2025, 3, 30, 7, 10)
+    assert times[(1, d(2025, 3, 30))].sunset == dt.datetime(2025, 3, 30, 19, 55)
+    assert times[(1, d(2025, 4, 2))].sunrise == dt.datetime(2025, 4, 2, 7, 1)
+    sched = {(r.site_id, r.date): r for r in dev.attach_sun_schedule(payloads, pay.parse_sun_times(payloads)).collect()}
+    assert len(sched) == 5
+    moved = sched[(1, d(2025, 4, 1))]
+    assert (moved.source, moved.sunrise, moved.sunset) == ("last_good", dt.datetime(2025, 4, 1, 7, 10),
+                                                          dt.datetime(2025, 4, 1, 19, 55))
+    assert moved.door_open == dt.datetime(2025, 4, 1, 7, 0)
+    assert moved.door_close == dt.datetime(2025, 4, 1, 20, 25)
+    backup = sched[(2, d(2025, 6, 3))]
+    assert (backup.source, backup.sunrise, backup.sunset) == ("backup", dt.datetime(2025, 6, 3, 7, 30),
+                                                             dt.datetime(2025, 6, 3, 18, 0))
