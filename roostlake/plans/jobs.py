@@ -271,8 +271,11 @@ def crowding_job(frames: DataFrame, boxes: DataFrame, cv_counts: DataFrame, repo
     site and period) when it is given.
     """
     scanned = cnt.scan_frames(frames)
-    heat = crowd.occupancy_heatmap(scanned, boxes, p)
-    grid = crowd.heatmap_grid(scanned, p)
+    # Heat cells and grid sizes are small (bounded by the frame size per site and
+    # period) and feed five reports; stage them once instead of rescanning frames
+    # and boxes for each.
+    heat = stage(crowd.occupancy_heatmap(scanned, boxes, p), "heat-cells")
+    grid = stage(crowd.heatmap_grid(scanned, p), "heat-grid")
     zones = crowd.zone_occupancy(heat, grid, p)
     extremes = crowd.extreme_zones(zones)
     area = crowd.effective_area(heat, grid, p)
@@ -291,15 +294,24 @@ def crowding_job(frames: DataFrame, boxes: DataFrame, cv_counts: DataFrame, repo
 def device_command_job(patches: DataFrame, switches: DataFrame, sun_payloads: DataFrame) -> DataFrame:
     """Control patches, switch readings and sun times to commands (with outcomes) and light flags."""
     schedule = dev.attach_sun_schedule(sun_payloads, pay.parse_sun_times(sun_payloads))
-    targets = dev.device_targets(dev.control_ticks(patches, switches), schedule)
+    # The per-tick targets feed the commands, their outcomes and the light flags;
+    # stage them once rather than fold the patch and switch logs three times.
+    targets = stage(dev.device_targets(dev.control_ticks(patches, switches), schedule), "device-targets")
     commands = dev.device_commands(targets)
     outcomes = dev.move_outcomes(commands, switches)
     key = ["site_id", "ts", "device", "value"]
-    done = outcomes.groupBy(*key).agg(F.first("outcome").alias("outcome"), F.first("done_at").alias("done_at"))
-    lights = targets.select("site_id", "ts", "trigger", "patch_id", "light_on").dropDuplicates(
-        ["site_id", "ts", "trigger", "patch_id"])
-    return (commands.join(done, key, "left")
-            .join(lights, ["site_id", "ts", "trigger", "patch_id"], "left"))
+    # Outcomes belong to move commands only, not to target write-backs at the same tick.
+    done = (outcomes.groupBy(*key).agg(F.first("outcome").alias("outcome"), F.first("done_at").alias("done_at"))
+            .withColumn("kind", F.lit("move")))
+    key = [*key, "kind"]
+    tick = ["site_id", "ts", "trigger", "patch_id"]
+    lights = targets.select(*[F.col(c).alias(f"__l_{c}") for c in tick], "light_on").dropDuplicates(
+        [f"__l_{c}" for c in tick])
+    # Switch ticks have no patch id: match it null-safely.
+    on = [F.col(c).eqNullSafe(F.col(f"__l_{c}")) if c == "patch_id" else F.col(c) == F.col(f"__l_{c}")
+          for c in tick]
+    return (commands.join(done, key, "left").join(lights, on, "left")
+            .drop(*[f"__l_{c}" for c in tick]))
 
 
 # --- State recovery -----------------------------------------------------------------

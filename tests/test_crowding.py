@@ -109,3 +109,17 @@ def test_assessment_verdicts(spark, folder):
         assert math.isclose(r.effective_density, eff, rel_tol=1e-12)
         assert math.isclose(r.total_density, weight / 10.0, rel_tol=1e-12)
         assert r.verdict == verdict
+
+
+def test_crowding_job_matches_reports(spark):
+    path = data_dir("odd")
+    job = {(r.site_id, r.period): r for r in catalog.crowding(spark, path).collect()}
+    area = {(r.site_id, r.period): r for r in catalog.used_area(spark, path).collect()}
+    verdicts = {(r.site_id, r.period): r.verdict for r in catalog.assessment(spark, path).collect()}
+    extremes = {(r.site_id, r.period): r for r in catalog.extremes(spark, path).collect()}
+    assert set(job) == set(area)
+    for k, r in job.items():
+        assert r.used_cells == area[k].used_cells
+        assert r.verdict == verdicts.get(k)
+        if k in extremes:
+            assert (r.most_occupied, r.least_occupied) == (extremes[k].most_occupied, extremes[k].least_occupied)

@@ -96,3 +96,15 @@ def test_move_reliability(spark, folder):
         r = got[k]
         assert (r.moves, r.successes, r.errors) == (len(rows), len(ok), len(rows) - len(ok))
         assert (r.mean_move_s is None) if not ok else math.isclose(r.mean_move_s, sum(ok) / len(ok), rel_tol=1e-12)
+
+
+def test_device_job_joins_commands_outcomes_and_lights(spark):
+    path = data_dir("odd")
+    job = catalog.device_job(spark, path).collect()
+    commands = catalog.commands(spark, path).collect()
+    assert len(job) == len(commands)
+    outcomes = {(o.site_id, o.ts, o.device, o.value): o.outcome for o in catalog.outcomes(spark, path).collect()}
+    lights = {(t.site_id, t.ts, t.trigger, t.patch_id): t.light_on for t in catalog.targets(spark, path).collect()}
+    for r in job:
+        assert r.outcome == (outcomes.get((r.site_id, r.ts, r.device, r.value)) if r.kind == "move" else None)
+        assert r.light_on == lights[(r.site_id, r.ts, r.trigger, r.patch_id)]
