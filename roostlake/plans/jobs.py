@@ -37,7 +37,12 @@ def _latest(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataF
 # --- Sensor ingest ------------------------------------------------------------------
 
 STATION_SCHEMA = ("site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, "
-                  "nh3_ppm double, m double, minutes int")
+                  "nh3_ppm double, m double, minutes int, ts timestamp_ntz, last_line_id long, "
+                  "samples long, temperature_c double, humidity_pct double, feeder_cm double, "
+                  "drinker_cm double, faults string")
+# Window columns carried through the ordered pass unchanged, so no join back is needed.
+STATION_PASS = ["ts", "last_line_id", "samples", "temperature_c", "humidity_pct", "feeder_cm", "drinker_cm",
+                "faults"]
 
 
 def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
@@ -53,6 +58,7 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
     cols = ["site_id", "window_start", "samples", "temperature_c", "humidity_pct"]
     for c, _ in gases:
         cols += [f"{c}_known", f"{c}_nulls"]
+    cols += [c for c in STATION_PASS if c not in cols]
     seed_df = None
     if seeds is not None:
         seed_df = seeds.select("site_id", *[f"seed_{c}" for c, _ in gases], "seed_m", "seed_minutes")
@@ -78,7 +84,8 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
             else:
                 vals.append(round(known / row.samples, digits))
         m, minutes, *_ = mold_ops.mold_step(state[3], state[4], row.temperature_c, row.humidity_pct, mold_p)
-        return vals + [m, minutes], (row.site_id, row.window_start, *vals, m, minutes)
+        return vals + [m, minutes], (row.site_id, row.window_start, *vals, m, minutes,
+                                     *[getattr(row, c) for c in STATION_PASS])
 
     return scan_in_order(windows.select(*cols), ["site_id"], ["window_start"], init, step, STATION_SCHEMA,
                          seeds=seed_df)
@@ -95,7 +102,7 @@ def readings_from_parsed(parsed: DataFrame, p: SensorParams = SensorParams(),
     agg = sen.window_aggregates(sen.repaired_samples(parsed, p, seeds=distance_seeds), p)
     chain = station_windows(agg, p, seeds=chain_seeds)
     # A window's id is its newest line's id: unique, and stable across reruns.
-    w = agg.join(chain, ["site_id", "window_start"]).withColumnRenamed("last_line_id", "id")
+    w = chain.withColumnRenamed("last_line_id", "id")
     w = sen.with_fill_levels(w)
     hsi = climate.heat_stress_index(F.col("temperature_c"), F.col("humidity_pct"))
     score = round_exact(F.least(F.col("m") / 6.0, F.lit(1.0)) * 100.0, 1)
