@@ -63,7 +63,7 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         sizes = np.array([len(s) for s in sets])
-        width = min(MOST_BITS, 1 << int(4 * sizes.max()).bit_length())
+        width = min(MOST_BITS, 1 << max(6, int(4 * sizes.max()).bit_length()))
         flags = np.zeros((len(sets), width), bool)
         for row, tokens in enumerate(sets):
             flags[row, tokens & (width - 1)] = True

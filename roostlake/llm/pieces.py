@@ -65,7 +65,9 @@ def _frequent_lengths(model: bytes) -> dict[str, int]:
     processor = _processor(model)
     pieces = (processor.id_to_piece(i) for i in range(len(processor)))
     words = [p[1:] for p in pieces if len(p) > 1 and p[0] == SPACE and SPACE not in p[1:]]
-    return dict(zip(words, map(len, processor.encode(words, num_threads=1))))
+    lengths = dict(zip(words, map(len, processor.encode(words, num_threads=1))))
+    # A space at the end of a text is a pre-token without characters.
+    return lengths | {"": len(processor.encode("a ")) - len(processor.encode("a"))}
 
 
 @lru_cache(maxsize=2)
@@ -132,10 +134,12 @@ class PieceEncoder:
         ids = range(len(processor))
         plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i)
                                         or processor.is_unknown(i) or processor.is_unused(i))]
-        self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (processor.get_score(i), i) for i in plain}
+        scores = {i: processor.get_score(i) for i in plain}
+        self.unknown = min(score for score in scores.values() if score > -1e8) - 10
+        # Pieces of spaces only have no real score; they count as little as an unknown character.
+        self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (max(score, self.unknown), i) for i, score in scores.items()}
         self.longest = max(map(len, self.pieces))
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.unknown = min(score for score, _ in self.pieces.values() if score > -1e8) - 10
         self.surface = [b""] * len(processor)
         for piece, (_, i) in self.pieces.items():
             self.surface[i] = piece.encode()
