@@ -20,6 +20,7 @@ SPACE = "▁"
 CACHE_ENTRIES, CACHE_CHARS = 300_000, 40
 
 _PRE_TOKEN = re.compile(" +[^ ]*")
+_RUN = re.compile(r" *[^\W\d_]+| *[\W\d_]+")
 
 
 def _pre_tokens(text: str) -> list[str]:
@@ -139,6 +140,13 @@ class PieceEncoder:
         # Pieces of spaces only have no real score; they count as little as an unknown character.
         self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (max(score, self.unknown), i) for i, score in scores.items()}
         self.longest = max(map(len, self.pieces))
+        # Prefix tree: each node has its children by character, and the score if a piece ends there.
+        self.tree: list = [{}, None]
+        for piece, (score, _) in self.pieces.items():
+            node = self.tree
+            for character in piece:
+                node = node[0].setdefault(character, [{}, None])
+            node[1] = score
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.surface = [b""] * len(processor)
         for piece, (_, i) in self.pieces.items():
@@ -147,49 +155,56 @@ class PieceEncoder:
             self.surface[i] = bytes([b])
 
     def encode(self, text: str) -> list[int]:
-        """Ids of ``text``, read as a stream.
+        """Ids of ``text``, read as a stream through a window of a few times the longest piece.
 
-        Only the best way to each of the last ``longest`` positions can still be continued.  When
-        the paths that lead to them all pass one boundary, everything before it is final: its
-        ids are written and its state is dropped.
+        Only the best ways to the last ``longest`` positions of a window can still be continued.
+        When these paths all pass one boundary, everything before it is final: its ids are written,
+        its state is dropped and the window moves there.  Otherwise the window grows.
         """
         ids: list[int] = []
-        start, best, back = 0, [0.0], [0]  # best[k] and back[k] belong to position start + k
-        check = 4 * self.longest
-        get = self.pieces.get
-        for end in range(1, len(text) + 1):
-            low = max(start, end - self.longest)
-            top, origin = best[end - 1 - start] + self.unknown, end - 1
-            for begin in range(low, end):
-                found = get(text[begin:end])
-                if found is not None and (score := best[begin - start] + found[0]) > top:
-                    top, origin = score, begin
-            best.append(top)
-            back.append(origin)
-            if end - start >= check:
-                common = self._meeting_point(back, start, end)
-                if common > start:
-                    self._commit(text, back, start, common, ids)
-                    best, back, start = best[common - start:], back[common - start:], common
-                    check = 4 * self.longest
-                else:
-                    check *= 2
-        self._commit(text, back, start, len(text), ids)
+        start, window = 0, 8 * self.longest
+        while start < len(text):
+            part = text[start:start + window]
+            back = self._best_paths(part)
+            if start + len(part) == len(text):
+                self._commit(part, back, len(part), ids)
+                break
+            common = self._meeting_point(back, len(part))
+            self._commit(part, back, common, ids)
+            start, window = start + common, 8 * self.longest if common else 2 * window
         return ids
 
-    def _meeting_point(self, back: list[int], start: int, end: int) -> int:
+    def _best_paths(self, text: str) -> list[int]:
+        """For each position, where the last piece of the best way to it begins."""
+        size, longest, tree, unknown = len(text), self.longest, self.tree, self.unknown
+        best, back = [0.0] + [float("-inf")] * size, [0] * (size + 1)
+        for begin in range(size):
+            here, node, end = best[begin], tree, begin
+            if here + unknown > best[begin + 1]:
+                best[begin + 1], back[begin + 1] = here + unknown, begin
+            for character in text[begin:begin + longest]:
+                node = node[0].get(character)
+                if node is None:
+                    break
+                end += 1
+                score = node[1]
+                if score is not None and here + score > best[end]:
+                    best[end], back[end] = here + score, begin
+        return back
+
+    def _meeting_point(self, back: list[int], size: int) -> int:
         """The last boundary that the paths to all open positions share."""
-        alive = set(range(max(start, end - self.longest + 1), end + 1))
+        alive = set(range(size - self.longest + 1, size + 1))
         while len(alive) > 1:
             latest = max(alive)
             alive.remove(latest)
-            alive.add(max(start, back[latest - start]))
+            alive.add(back[latest])
         return alive.pop()
 
-    def _commit(self, text: str, back: list[int], start: int, end: int, ids: list[int]) -> None:
+    def _commit(self, text: str, back: list[int], end: int, ids: list[int]) -> None:
         parts = []
-        while end > start:
-            begin = back[end - start]
+        while end > 0:
+            begin = back[end]
             found = self.pieces.get(text[begin:end])
             parts.append([found[1]] if found else [self.byte_ids[b] for b in text[begin:end].encode()])
             end = begin
@@ -203,8 +218,17 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(shared) -> tuple[PieceEncoder, _WorkerCache]:
+    """The encoder, and the ids of pre-tokens as little-endian bytes.
+
+    All paths also meet between a letter and a sign if no piece holds such a pair.  New pre-tokens
+    are then put together from their runs of letters and of signs, of which there are fewer.
+    """
     encoder = PieceEncoder(shared.value)
-    return encoder, _WorkerCache({}, lambda part: np.array(encoder.encode(" " + part), np.int32).tobytes())
+    encode = lambda text: np.array(encoder.encode(text), "<i4").tobytes()
+    if any(len(set(map(str.isalpha, piece.lstrip(" ")))) > 1 for piece in encoder.pieces):
+        return encoder, _WorkerCache({}, lambda part: encode(" " + part))
+    runs = _WorkerCache({}, encode).__getitem__
+    return encoder, _WorkerCache({}, lambda part: b"".join(map(runs, _RUN.findall(" " + part))))
 
 
 class PieceCodec:
@@ -241,6 +265,8 @@ class PieceCodec:
         @F.arrow_udf("string")
         def decode(rows: pa.Array) -> pa.Array:
             encoder = _encoder(shared)[0]
-            return pa.array([None if r is None else encoder.decode(r) for r in rows.to_pylist()], pa.string())
+            ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+            return pa.array([encoder.decode(ids[start:end].tolist()) if there else None
+                             for start, end, there in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.string())
 
         return decode(ids)
