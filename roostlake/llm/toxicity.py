@@ -77,17 +77,19 @@ class SeverityModel:
 
     def __init__(self, texts: list[str], toxic: np.ndarray, most_terms: int = 400):
         distinct = dict(zip(texts, toxic))
-        counts, toxic = [Counter(_terms(t)) for t in distinct], np.array(list(distinct.values()), bool)
-        used = {side: Counter(s for c, t in zip(counts, toxic) if t == side for s in c) for side in (False, True)}
+        toxic = np.array(list(distinct.values()), bool)
+        used = {False: Counter(), True: Counter()}
+        for text, label in distinct.items():
+            used[bool(label)].update(set(_terms(text)))
         terms = sorted(used[True])
         evidence = _evidence(np.array([used[True][s] for s in terms], float), np.array([used[False][s] for s in terms], float),
                              max(1, int(toxic.sum())), max(1, int((~toxic).sum())))
         order = [i for i in np.argsort(-evidence, kind="stable")[:most_terms] if evidence[i] > 2 * np.log(10 * len(terms))]
         places = {terms[i]: place for place, i in enumerate(order)}
-        features = np.zeros((len(counts), len(places) + 1))
-        for row, found in enumerate(counts):
-            for term in found.keys() & places.keys():
-                features[row, places[term]] = np.log1p(found[term])
+        features = np.zeros((len(distinct), len(places) + 1))
+        for row, text in enumerate(distinct):
+            for term, times in Counter(filter(places.__contains__, _terms(text))).items():
+                features[row, places[term]] = np.log1p(times)
         # Telling terms are rare one by one: what they have in common gets a weight of its own.
         features[:, -1] = features.any(1)
         marks = features[:, :-1].sum(1)
