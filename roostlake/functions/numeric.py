@@ -29,7 +29,8 @@ def is_finite(col: Column) -> Column:
 
 def decimal_text(col: Column) -> Column:
     """True when a text holds only a finite decimal number (optionally signed, with exponent)."""
-    return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    number = col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    return number & F.when(number, F.abs(col.try_cast("double")) < float("inf")).otherwise(True)
 
 
 def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
@@ -42,6 +43,8 @@ def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
 
 _SCALE = 2.0 ** 80
 _SPLIT = 2.0 ** 40
+#: From here on, a value no longer fits the exact parts.
+_LARGE = 2.0 ** 22
 
 
 def exact_sum(col: Column) -> Column:
@@ -50,12 +53,14 @@ def exact_sum(col: Column) -> Column:
     Each value times 2**80 is an integer (for |x| >= 2**-28); it is split into
     two parts that fit a long, the parts are summed as DECIMAL integers (exact,
     so the result does not depend on row order or on how Spark merges partial
-    aggregates) and the total is rounded to a double once.
+    aggregates) and the total is rounded to a double once.  Values of 4 million and more, which no
+    sound sensor sends, are added as plain doubles.
     """
-    scaled = col * F.lit(_SCALE)
+    large = F.abs(col) >= F.lit(_LARGE)
+    scaled = F.when(large, 0.0).otherwise(col) * F.lit(_SCALE)
     high = F.floor(scaled / F.lit(_SPLIT))
     low = (scaled - high.cast("double") * F.lit(_SPLIT)).cast("long")
     s_high = F.sum(high.cast("decimal(38,0)"))
     s_low = F.sum(low.cast("decimal(38,0)"))
     total = s_high * F.lit(int(_SPLIT)).cast("decimal(38,0)") + s_low
-    return total.cast("double") / F.lit(_SCALE)
+    return total.cast("double") / F.lit(_SCALE) + F.coalesce(F.sum(F.when(large, col)), F.lit(0.0))

@@ -1,7 +1,7 @@
 """Parsers for landed HTTP responses: outdoor weather and sunrise/sunset times.
 
 The live services are called by collectors outside this package; the jobs
-read the landed bodies.  Bodies are parsed strictly (``try_parse_json``) in a
+read the landed bodies.  Bodies are parsed strictly in a
 single projection; usability is decided per row, never by a Python UDF.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roostlake.functions.json import json_document, trimmed
 from roostlake.functions.numeric import decimal_text
 
 _ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
@@ -21,8 +22,8 @@ def _get(doc: Column, path: str, type_name: str = "string") -> Column:
 
 def _object(body: Column) -> Column:
     """The parsed body when it is a JSON object, else NULL."""
-    trimmed = F.trim(body)
-    return F.when(trimmed.startswith("{"), F.call_function("try_parse_json", trimmed))
+    text = trimmed(body)
+    return F.when(text.startswith("{"), json_document(text))
 
 
 def parse_weather(payloads: DataFrame, fallback_t: float = 10.0, fallback_rh: float = 0.65) -> DataFrame:

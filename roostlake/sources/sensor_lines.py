@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roostlake.functions.json import json_document, trimmed
 from roostlake.functions.numeric import decimal_text
 
 # The nine measurement keys every good line carries, in wire order.
@@ -20,12 +21,6 @@ MEASURES = [
     "ultrasonic1_cm", "ultrasonic2_cm", "h2s_ppm", "co2_ppm", "nh3_ppm",
 ]
 
-# White space removed around a line: ASCII blanks and the Unicode separators
-# (the characters Python's str.strip removes).
-_OUTER_SPACE = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
-                + "".join(chr(c) for c in range(0x2000, 0x200b))
-                + "\u2028\u2029\u202f\u205f\u3000")
-
 _ISO_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
 
 
@@ -43,10 +38,10 @@ def _classified(lines: DataFrame, tz: str) -> DataFrame:
     The variant document is built in its own projection and referenced by
     attribute afterwards, so the parse runs once per line.
     """
-    text = F.btrim(F.col("value"), F.lit(_OUTER_SPACE))
+    text = trimmed(F.col("value"))
     staged = _spread(lines).withColumn("__text", text)
     staged = staged.withColumn(
-        "__doc", F.when(F.col("__text") != "", F.call_function("try_parse_json", F.col("__text"))))
+        "__doc", F.when(F.col("__text") != "", json_document(F.col("__text"))))
     doc = F.col("__doc")
     is_object = doc.isNotNull() & F.col("__text").startswith("{")
     missing = F.array_compact(F.array(*[
