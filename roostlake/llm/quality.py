@@ -39,17 +39,31 @@ class NeighbourVote:
     """
 
     def __init__(self, texts: list[str], labels: np.ndarray, size: int = 48, voters: int = 25):
-        counts = np.stack([term_counts(t) for t in texts]).astype(np.float32)
-        self.weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
+        counts = self._counts(texts)
+        self.weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
         terms = self._terms(counts)
-        values, vectors = np.linalg.eigh(terms.T @ terms)
-        self.axes = np.ascontiguousarray(vectors[:, np.argsort(-values)[:size]], np.float32)
+        # Orthogonal iteration: the leading directions without a matrix of all pairs of terms.
+        axes = np.random.default_rng(7).standard_normal((terms.shape[1], size)).astype(np.float32)
+        for _ in range(12):
+            axes = np.linalg.qr(terms.T @ (terms @ axes))[0]
+        self.axes = np.ascontiguousarray(axes, np.float32)
         self.known = self._units(terms @ self.axes)
         self.labels = labels.astype(np.float32)
         self.prior, self.voters = float(labels.mean()), min(voters, len(texts))
 
+    @staticmethod
+    def _counts(texts: list[str | None]) -> np.ndarray:
+        counts = np.empty((len(texts), CLASSES * CLASSES + 1), np.float32)
+        for row, text in enumerate(texts):
+            counts[row] = term_counts(text)
+        return counts
+
     def _terms(self, counts: np.ndarray) -> np.ndarray:
-        return self._units(np.log1p(counts) * self.weights)
+        """Weighted terms as unit vectors, in place of the counts."""
+        np.log1p(counts, out=counts)
+        counts *= self.weights
+        counts /= np.maximum(np.sqrt(np.einsum("ij,ij->i", counts, counts)), 1e-9)[:, None]
+        return counts
 
     @staticmethod
     def _units(rows: np.ndarray) -> np.ndarray:
@@ -59,8 +73,7 @@ class NeighbourVote:
         """Share of the nearest labelled documents' similarity that speaks for label 1."""
         out = []
         for start in range(0, len(texts), block):
-            counts = np.stack([term_counts(t) for t in texts[start:start + block]]).astype(np.float32)
-            near = self._units(self._terms(counts) @ self.axes) @ self.known.T
+            near = self._units(self._terms(self._counts(texts[start:start + block])) @ self.axes) @ self.known.T
             best = np.argpartition(-near, self.voters - 1, axis=1)[:, :self.voters]
             weight = np.maximum(np.take_along_axis(near, best, 1), 0) ** 8
             total = weight.sum(1)
