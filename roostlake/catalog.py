@@ -33,7 +33,8 @@ def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return sl.sensor_line_quarantine(load(spark, folder, "sensor_lines"))
+    """The unusable sensor lines, as kept in a fresh quarantine table."""
+    return jobs.quarantine_lines(spark, load(spark, folder, "sensor_lines"), scratch_path(spark, "quarantine"))
 
 
 def line_event_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,11 +288,8 @@ def assessment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reports(spark: SparkSession, folder: str) -> DataFrame:
-    heat, grid = _heat(spark, folder)
-    z = crowd.zone_occupancy(heat, grid)
-    area = crowd.effective_area(heat, grid)
-    return crowd.crowding_report(z, crowd.extreme_zones(z), area,
-                                 crowd.crowding_assessment(area, flock_sizes(spark, folder)), grid)
+    """The crowding reports, also written as text files."""
+    return crowding(spark, folder).select("site_id", "period", "report", "verdict")
 
 
 # --- Devices ------------------------------------------------------------------------
@@ -354,6 +352,11 @@ def snapshot_cycle(spark: SparkSession, folder: str) -> DataFrame:
                                     load(spark, folder, "weather_payloads"), scratch_path(spark, "snapshots"))
 
 
+def ventilation_only(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ventilation_only_cycle(spark, _readings(spark, folder), load(spark, folder, "cv_counts"),
+                                       load(spark, folder, "weather_payloads"), scratch_path(spark, "fan-rates"))
+
+
 def count_log(spark: SparkSession, folder: str) -> DataFrame:
     out = jobs.count_change_job(spark, load(spark, folder, "camera_frames"), load(spark, folder, "frame_boxes"),
                                 scratch_path(spark, "count-log"))
@@ -371,7 +374,7 @@ def device_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seeds(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.recover_state(_readings(spark, folder), load(spark, folder, "cv_counts"))
+    return jobs.recover_state(_readings(spark, folder), load(spark, folder, "cv_counts"), snapshots(spark, folder))
 
 
 # --- Streams (run over the landed files until drained) -------------------------------

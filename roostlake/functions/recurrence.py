@@ -36,13 +36,15 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   step: Callable[[Any, Any], tuple[Any, tuple | None]],
                   out_schema: T.StructType | str,
                   seeds: DataFrame | None = None,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Run ``step`` over each key's rows in ``order``.
 
     ``init(seed_row_or_None)`` builds a key's starting state;
     ``step(state, row) -> (state, output_tuple_or_None)`` consumes one row
     (a namedtuple of the input columns) and emits at most one output tuple in
-    ``out_schema`` order.
+    ``out_schema`` order.  Input columns named in ``keep`` come first in the
+    result, unchanged; they are copied by batch and not row by row.
     """
     ship_package()
     keys = list(keys)
@@ -53,15 +55,17 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ordered = parts.sortWithinPartitions(*keys, SEED_FLAG, *order)
     schema = out_schema if isinstance(out_schema, T.StructType) else T._parse_datatype_string(out_schema)
     names = [f.name for f in schema.fields]
+    keep = list(keep)
+    schema = T.StructType([df.schema[c] for c in keep] + schema.fields)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         state = None
         for pdf in batches:
-            out = []
+            out, places = [], []
             key_idx = [pdf.columns.get_loc(k) for k in keys]
             seed_idx = pdf.columns.get_loc(SEED_FLAG)
-            for row in pdf.itertuples(index=False, name="Row"):
+            for place, row in enumerate(pdf.itertuples(index=False, name="Row")):
                 key = tuple(row[i] for i in key_idx)
                 if row[seed_idx] == 0:
                     current, state = key, init(row)
@@ -71,6 +75,8 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 state, result = step(state, row)
                 if result is not None:
                     out.append(result)
-            yield pd.DataFrame(out, columns=names)
+                    places.append(place)
+            made = pd.DataFrame(out, columns=names)
+            yield pd.concat([pdf[keep].iloc[places].reset_index(drop=True), made], axis=1) if keep else made
 
     return ordered.mapInPandas(run, schema)

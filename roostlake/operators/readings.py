@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roostlake.functions import climate
 from roostlake.functions.numeric import clamp, is_finite, round_exact
-from roostlake.functions.scans import carry_last, previous_row, running_sum
+from roostlake.functions.scans import carry_last, previous_row
 from roostlake.operators.temporal import asof_join
 from roostlake.params import HeatParams
 
@@ -67,13 +67,16 @@ def heat_indices(valid: DataFrame) -> DataFrame:
 
 def with_thi_streak(indexed: DataFrame, threshold: float = 24.0, interval: int = 10,
                     lookback: int = 12) -> DataFrame:
-    """Adds streak_min: consecutive rows (ending here) with THI >= threshold, capped, times interval."""
-    df = _day(indexed)
-    df = running_sum(df, ["site_id"], "__chunk", ORDER, {"__idx": F.lit(1)})
-    df = carry_last(df, ["site_id"], "__chunk", ORDER,
-                    {"__cool": F.when(F.col("thi_raw") < threshold, F.col("__idx"))})
-    run = F.least(F.lit(lookback), F.col("__idx") - F.coalesce(F.col("__cool"), F.lit(0)))
-    return df.withColumn("streak_min", (run * F.lit(interval)).cast("int")).drop("__idx", "__cool", "__chunk")
+    """Adds streak_min: consecutive rows (ending here) with THI >= threshold, capped, times interval.
+
+    Rows without a THI neither count nor break a streak, but take up a row of the look-back.  A
+    site logs one row every few minutes, so its window grows with the time span only.
+    """
+    recent = Window.partitionBy("site_id").orderBy(*ORDER).rowsBetween(1 - lookback, 0)
+    df = indexed.withColumn("__hot", F.reverse(F.collect_list(F.col("thi_raw") >= threshold).over(recent)))
+    cool = F.array_position("__hot", False)
+    run = F.when(cool > 0, cool - 1).otherwise(F.size("__hot"))
+    return df.withColumn("streak_min", (run * interval).cast("int")).drop("__hot")
 
 
 def thi_streak(valid: DataFrame, p: HeatParams = HeatParams()) -> DataFrame:
@@ -105,7 +108,7 @@ def with_heat_risk(streaks: DataFrame, p: HeatParams = HeatParams(),
                                                 F.when(bonus > 0, bonus_text))),
     }
     if not drop_out_of_range:
-        cols = {k: F.when(in_range, v) for k, v in cols.items()}
+        cols = {k: F.when(in_range & x.isNotNull(), v) for k, v in cols.items()}
     return df.withColumns(cols)
 
 

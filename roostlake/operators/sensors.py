@@ -79,6 +79,11 @@ def coerce_measurements(parsed: DataFrame, p: SensorParams = SensorParams()) ->
         "line_id", "temperature1_c", "temperature2_c", "humidity1_pct", "humidity2_pct")
 
 
+def distance_fault_tags() -> Column:
+    return F.array_compact(F.array(F.when(F.col("ultrasonic1_cm").isNull(), F.lit("ultrasonic1")),
+                                   F.when(F.col("ultrasonic2_cm").isNull(), F.lit("ultrasonic2"))))
+
+
 def with_distance_fill(parsed: DataFrame, p: SensorParams = SensorParams(),
                        chunk: str = "hour", seeds: DataFrame | None = None) -> DataFrame:
     """Drop samples with a junk distance, then carry the last distance per site.
@@ -103,13 +108,10 @@ def with_distance_fill(parsed: DataFrame, p: SensorParams = SensorParams(),
     else:
         carried = carried.withColumns({"__s1": F.lit(None).cast("double"),
                                        "__s2": F.lit(None).cast("double")})
-    tags = F.array_compact(F.array(
-        F.when(F.col("ultrasonic1_cm").isNull(), F.lit("ultrasonic1")),
-        F.when(F.col("ultrasonic2_cm").isNull(), F.lit("ultrasonic2"))))
     return carried.withColumns({
         "ultrasonic1_cm": F.coalesce("__u1", "__s1", F.lit(p.distance_default_cm)),
         "ultrasonic2_cm": F.coalesce("__u2", "__s2", F.lit(p.distance_default_cm)),
-        "distance_tags": tags,
+        "distance_tags": distance_fault_tags(),
     }).drop("__u1", "__u2", "__s1", "__s2", "__chunk")
 
 
@@ -164,6 +166,8 @@ def window_aggregates(samples: DataFrame, p: SensorParams = SensorParams()) -> D
         (exact_sum("humidity1_pct") + exact_sum("humidity2_pct")).alias("h_sum"),
         F.avg("ultrasonic1_cm").alias("feeder_cm"),
         F.avg("ultrasonic2_cm").alias("drinker_cm"),
+        F.max_by("ultrasonic1_cm", F.struct("ts", "line_id")).alias("last_feeder_cm"),
+        F.max_by("ultrasonic2_cm", F.struct("ts", "line_id")).alias("last_drinker_cm"),
         *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(f"{c}_known") for c, _, _ in GASES],
         *[F.count_if(F.col(f"{c}_null")).alias(f"{c}_nulls") for c, _, _ in GASES],
         F.array_compact(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("__tags"),
@@ -267,10 +271,9 @@ def fault_rates(parsed: DataFrame, p: SensorParams = SensorParams()) -> DataFram
     and gas tags).  ``samples`` counts every parsed sample of the site and day;
     samples dropped for a junk distance carry no distance tags.
     """
-    df = with_twin_fill(parsed).withColumn("gas_tags", gas_tags())
-    dist = with_distance_fill(parsed, p).select("line_id", "distance_tags")
-    df = df.join(dist, "line_id", "left").withColumn(
-        "tags", F.concat("error", "twin_tags", F.coalesce("distance_tags", _empty_tags()), "gas_tags"))
+    junk_distance = F.array_contains("junk", "ultrasonic1_cm") | F.array_contains("junk", "ultrasonic2_cm")
+    distance_tags = F.when(junk_distance, _empty_tags()).otherwise(distance_fault_tags())
+    df = with_twin_fill(parsed).withColumn("tags", F.concat("error", "twin_tags", distance_tags, gas_tags()))
     df = df.withColumn("day", F.to_date("ts"))
     samples = df.groupBy("site_id", "day").agg(F.count(F.lit(1)).alias("samples"))
     tagged = (df.select("site_id", "day", "line_id", F.explode(F.array_distinct("tags")).alias("tag"))

@@ -25,6 +25,7 @@ from roostlake.params import ControlCycleParams, CrowdingParams, MoldParams, Sen
 from roostlake.sources import logs
 from roostlake.sources import payloads as pay
 from roostlake.sources import sensor_lines as sl
+from roostlake.sources.tables import ddl_schema
 from roostlake.session import stage
 
 
@@ -39,10 +40,10 @@ def _latest(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataF
 STATION_SCHEMA = ("site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, "
                   "nh3_ppm double, m double, minutes int, ts timestamp_ntz, last_line_id long, "
                   "samples long, temperature_c double, humidity_pct double, feeder_cm double, "
-                  "drinker_cm double, faults string")
+                  "drinker_cm double, faults string, last_feeder_cm double, last_drinker_cm double")
 # Window columns carried through the ordered pass unchanged, so no join back is needed.
 STATION_PASS = ["ts", "last_line_id", "samples", "temperature_c", "humidity_pct", "feeder_cm", "drinker_cm",
-                "faults"]
+                "faults", "last_feeder_cm", "last_drinker_cm"]
 
 
 def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
@@ -91,13 +92,18 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
                          seeds=seed_df)
 
 
+# What the next window of a site needs from this one besides the stored gas values.
+STATE = [T.StructField("m", T.DoubleType()), T.StructField("minutes", T.IntegerType()),
+         T.StructField("last_feeder_cm", T.DoubleType()), T.StructField("last_drinker_cm", T.DoubleType())]
+
+
 def readings_from_parsed(parsed: DataFrame, p: SensorParams = SensorParams(),
                          chain_seeds: DataFrame | None = None,
                          distance_seeds: DataFrame | None = None) -> DataFrame:
     """Parsed samples to five-minute readings (the reading-log columns).
 
-    Also keeps window_start and the station state after each window (m,
-    minutes) so a later run or batch can resume from it.
+    Also keeps window_start and the station's state after each window (STATE),
+    so a later run can resume from any window.
     """
     agg = sen.window_aggregates(sen.repaired_samples(parsed, p, seeds=distance_seeds), p)
     chain = station_windows(agg, p, seeds=chain_seeds)
@@ -117,7 +123,7 @@ def readings_from_parsed(parsed: DataFrame, p: SensorParams = SensorParams(),
         "nh3_ppm", climate.nh3_level(F.col("nh3_ppm")).alias("nh3_level"),
         score.alias("mold_risk_score"), climate.mold_score_status(score).alias("mold_risk_status"),
         F.lit(False).alias("door_open"), F.lit(False).alias("ventilation_on"),
-        F.col("faults").alias("error"), "window_start", "m", "minutes")
+        F.col("faults").alias("error"), "window_start", *[f.name for f in STATE])
 
 
 def chain_seeds_from_log(stored: DataFrame) -> DataFrame:
@@ -128,74 +134,81 @@ def chain_seeds_from_log(stored: DataFrame) -> DataFrame:
                        F.lit(0).alias("seed_minutes"))
 
 
-DISTANCE_CARRY_SCHEMA = T.StructType([
-    T.StructField("site_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("ultrasonic1_cm", T.DoubleType()), T.StructField("ultrasonic2_cm", T.DoubleType())])
-
-
-def _carry_location(reading_log: str) -> str:
-    # Folders starting with "_" are invisible to readers of the log table itself.
-    return f"{reading_log.rstrip('/')}/_distance_carry"
-
+# The ingest job's table: readings, where each window starts, its state, and the run that wrote it.
+INGEST_SCHEMA = T.StructType(
+    logs.READING_LOG_SCHEMA.fields + [T.StructField("window_start", T.TimestampNTZType()), *STATE,
+                                      T.StructField("run", T.LongType())])
+SAMPLE_SCHEMA = ddl_schema(
+    "line_id long, site_id long, ingest_ts timestamp_ntz, ts timestamp_ntz, "
+    + ", ".join(f"{c} double" for c in sl.MEASURES) + ", junk array<string>, error array<string>")
 
-def last_distances(parsed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per site: the newest sample time and the last non-null feeder and drinker distances.
 
-    Samples with a junk distance are ignored, as the forward fill drops them.
-    ``earlier`` (same columns) supplies a distance a site has not sent again.
-    """
-    kept = parsed.filter(~F.array_contains("junk", "ultrasonic1_cm") & ~F.array_contains("junk", "ultrasonic2_cm"))
-    order = F.struct("ts", "line_id")
-    new = kept.groupBy("site_id").agg(
-        F.max("ts").alias("ts"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ["ultrasonic1_cm", "ultrasonic2_cm"]])
-    if earlier is None:
-        return new
-    old = earlier.select("site_id", *[F.col(c).alias(f"__old_{c}") for c in ["ts", "ultrasonic1_cm", "ultrasonic2_cm"]])
-    both = new.join(old, "site_id", "full")
-    return both.select("site_id", F.coalesce("ts", "__old_ts").alias("ts"),
-                       *[F.coalesce(c, f"__old_{c}").alias(c) for c in ["ultrasonic1_cm", "ultrasonic2_cm"]])
-
-
-def _stored_distances(spark: SparkSession, reading_log: str) -> DataFrame | None:
-    try:
-        carry = spark.read.schema(DISTANCE_CARRY_SCHEMA).parquet(_carry_location(reading_log))
-    except AnalysisException:
+def ingested_readings(spark: SparkSession, reading_log: str) -> DataFrame | None:
+    """The readings that ``sensor_ingest`` has stored: of each window, what the newest run wrote."""
+    rows = logs.read_table(spark, reading_log, INGEST_SCHEMA)
+    if rows is None:
         return None
-    return _latest(carry, "site_id", ["ts"], ["ts", "ultrasonic1_cm", "ultrasonic2_cm"])
+    newest = rows.groupBy("date", "site_id", "window_start").agg(
+        F.max_by(F.struct(*[c for c in rows.columns if c not in ("date", "site_id", "window_start")]), "run").alias("row"))
+    return newest.select("date", "site_id", "window_start", "row.*")
 
 
 def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
-                  p: SensorParams = SensorParams()) -> DataFrame:
-    """Append the readings of lines newer than the log's last window.
-
-    Seeds come from what earlier runs stored: the last gas values and the
-    station's mold score from the log's newest row per site, and the last
-    feeder and drinker distances from a small carry table kept beside the log.
-    Lines for windows the log already holds are not processed again.  Returns
-    the log's content after the write.
+                  p: SensorParams = SensorParams(), quarantine: str | None = None) -> DataFrame:
+    """Add sensor lines to a reading log and return the log's content.
+
+    ``lines`` may hold any lines, also ones that are late, dated in the future or known from an
+    earlier run.  Whatever the order and the number of runs, the log ends up as if all lines had
+    come in one: each site is recomputed from the earliest window that a new line falls into,
+    starting from the state stored with the window before.  Samples are kept beside the log for
+    that.  Nothing is overwritten: a recomputed window is a new row with a higher run number.
+    With ``quarantine``, lines that cannot be parsed are added to the table there.
     """
-    stored = logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
-    seeds = None
-    distances = None
-    new_lines = lines
-    if stored is not None:
-        seeds = chain_seeds_from_log(stored)
-        distances = _stored_distances(spark, reading_log)
-        parsed_ts = sl.parse_sensor_lines(lines, tz=p.tz).select("line_id", "site_id", "ts")
-        cutoff = seeds.select("site_id", F.col("ts").alias("__cut"))
-        keep = (parsed_ts.join(cutoff, "site_id", "left")
-                .filter(F.col("__cut").isNull()
-                        | (F.col("ts") >= window_start(F.col("__cut"), p.window_seconds, 1)))
-                .select("line_id"))
-        new_lines = lines.join(keep, "line_id", "left_semi")
-    # The parsed lines feed both passes of the distance carry; stage them once.
-    parsed = stage(sl.parse_sensor_lines(new_lines, tz=p.tz), "parsed-lines")
-    distance_seeds = None if distances is None else distances.select("site_id", "ultrasonic1_cm", "ultrasonic2_cm")
-    rows = readings_from_parsed(parsed, p, chain_seeds=seeds, distance_seeds=distance_seeds)
-    logs.append_log(rows, reading_log, logs.READING_LOG_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
-    last_distances(parsed, distances).write.mode("append").parquet(_carry_location(reading_log))
-    return logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
+    if quarantine:
+        quarantine_lines(spark, lines, quarantine)
+    # Folders starting with "_" are invisible to readers of the log itself.
+    store = f"{reading_log.rstrip('/')}/_samples"
+    new = sl.parse_sensor_lines(lines, tz=p.tz)
+    seen = logs.read_table(spark, store, SAMPLE_SCHEMA)
+    if seen is not None:
+        new = new.join(seen.select("site_id", "line_id"), ["site_id", "line_id"], "left_anti")
+    new = stage(new, "new-samples")
+    touched = new.groupBy("site_id").agg(F.min(window_start(F.col("ts"), p.window_seconds)).alias("restart"))
+    since, = touched.agg(F.to_date(F.min("restart"))).first()
+    stored = ingested_readings(spark, reading_log)
+    if since is None and stored is not None:
+        return stored.select(*logs.READING_LOG_SCHEMA.names, "date")
+    samples, seeds, run = new, None, 1
+    if seen is not None and stored is not None:
+        again = seen.filter(F.col("date") >= F.lit(since)).drop("date").join(touched, "site_id")
+        samples = stage(new.unionByName(again.filter(F.col("ts") >= F.col("restart")).drop("restart")), "samples")
+        before = stored.join(touched, "site_id").filter(F.col("window_start") < F.col("restart"))
+        gases = [c for c, _, _ in sen.GASES]
+        seeds = _latest(before, "site_id", ["window_start"], [*gases, *[f.name for f in STATE]]).select(
+            "site_id", *[F.col(c).alias(f"seed_{c}") for c in [*gases, "m", "minutes"]],
+            F.col("last_feeder_cm").alias("ultrasonic1_cm"), F.col("last_drinker_cm").alias("ultrasonic2_cm"))
+        run = 1 + logs.read_table(spark, reading_log, INGEST_SCHEMA).agg(F.max("run")).first()[0]
+    rows = readings_from_parsed(samples, p, chain_seeds=seeds, distance_seeds=seeds)
+    logs.append_log(rows.withColumn("run", F.lit(run)), reading_log, INGEST_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
+    # Last, so that a run that fails before leaves its lines new.
+    logs.append_log(new, store, SAMPLE_SCHEMA)
+    return ingested_readings(spark, reading_log).select(*logs.READING_LOG_SCHEMA.names, "date")
+
+
+QUARANTINE_SCHEMA = ddl_schema("line_id long, site_id long, ingest_ts timestamp_ntz, value string, "
+                               "reason string, missing array<string>")
+
+
+def quarantine_lines(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
+    """Add the lines that the parser rejects to the table at ``location``, each once; returns the table."""
+    rejected = sl.sensor_line_quarantine(lines)
+    try:
+        known = spark.read.schema(QUARANTINE_SCHEMA).parquet(location)
+        rejected = stage(rejected.join(known.select("site_id", "line_id"), ["site_id", "line_id"], "left_anti"), "rejected")
+    except AnalysisException:
+        pass  # The first run makes the table.
+    rejected.select(*QUARANTINE_SCHEMA.names).write.mode("append").parquet(location)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(location)
 
 
 # --- Risk snapshots -----------------------------------------------------------------
@@ -225,8 +238,7 @@ def snapshot_seeds(stored: DataFrame) -> DataFrame:
         "site_id", "created_at",
         F.when(mold_ok, F.col("mold_index_m")).otherwise(F.lit(0.0)).alias("seed_m"),
         F.when(mold_ok, F.col("mold_consecutive_unfavourable_minutes")).otherwise(F.lit(0)).alias("seed_minutes"),
-        F.col("fan_rate_m3h").alias("seed_prev_rate"),
-        F.col("fan_rate_m3h").isNotNull().alias("seed_initialised"))
+        F.col("fan_rate_m3h").alias("seed_prev_rate"))
 
 
 def risk_snapshot_cycle(spark: SparkSession, readings: DataFrame, counts: DataFrame,
@@ -240,13 +252,27 @@ def risk_snapshot_cycle(spark: SparkSession, readings: DataFrame, counts: DataFr
     seeds = None if stored is None else snapshot_seeds(stored)
     weather = pay.parse_weather(weather_payloads)
     snaps = vent.risk_snapshots(readings, counts, weather, p, seeds=seeds)
-    if seeds is not None:
-        snaps = (snaps.join(seeds.select("site_id", F.col("created_at").alias("__last")), "site_id", "left")
-                 .filter(F.col("__last").isNull() | (F.col("created_at") > F.col("__last"))).drop("__last"))
     logs.append_log(snaps, snapshot_log, SNAPSHOT_SCHEMA, time_col="created_at")
     return logs.read_table(spark, snapshot_log, SNAPSHOT_SCHEMA)
 
 
+RATE_SCHEMA = ddl_schema("site_id long, tick timestamp_ntz, reading_id long, prev_rate double, fan_rate double")
+
+
+def ventilation_only_cycle(spark: SparkSession, readings: DataFrame, counts: DataFrame, weather_payloads: DataFrame,
+                           rate_log: str, p: ControlCycleParams = ControlCycleParams()) -> DataFrame:
+    """Append fan rates for the ticks after each site's last stored one; returns the log's content."""
+    stored = logs.read_table(spark, rate_log, RATE_SCHEMA)
+    seeds = None
+    if stored is not None:
+        seeds = _latest(stored, "site_id", ["tick"], ["tick", "fan_rate"]).select(
+            "site_id", F.col("tick").alias("created_at"), F.col("fan_rate").alias("seed_prev_rate"),
+            F.lit(None).cast("double").alias("seed_m"), F.lit(None).cast("int").alias("seed_minutes"))
+    rates = vent.ventilation_only(readings, counts, pay.parse_weather(weather_payloads), p, seeds)
+    logs.append_log(rates, rate_log, RATE_SCHEMA, time_col="tick")
+    return logs.read_table(spark, rate_log, RATE_SCHEMA).drop("date")
+
+
 # --- Counts -------------------------------------------------------------------------
 
 def count_change_job(spark: SparkSession, frames: DataFrame, boxes: DataFrame, count_log: str) -> DataFrame:
@@ -323,31 +349,22 @@ def device_command_job(patches: DataFrame, switches: DataFrame, sun_payloads: Da
 
 # --- State recovery -----------------------------------------------------------------
 
-def recover_state(readings: DataFrame, cv_counts: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def recover_state(readings: DataFrame, cv_counts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per-site seeds so an incremental run resumes where the last one stopped.
 
-    From the newest stored reading: the station's mold index (score / 100 * 6)
-    and the last gas values; from the newest count: the last (chickens, eggs)
-    pair; from the newest snapshot, if any: the control cycle's mold state and
-    fan rate (else zeros and a cold start).
+    From the newest stored reading: the station's mold index (score / 100 * 6) and the last gas
+    values; from the newest count: the last (chickens, eggs) pair; from the newest snapshot: the
+    control cycle's mold state and fan rate.  A site without snapshots starts cold.
     """
-    r = _latest(readings.filter(F.col("ts").isNotNull()), "site_id", ["ts", "id"],
-                ["ts", "h2s_ppm", "co2_ppm", "nh3_ppm", "mold_risk_score"])
-    r = r.select("site_id", F.col("ts").alias("reading_ts"), "h2s_ppm", "co2_ppm", "nh3_ppm",
-                 (F.coalesce("mold_risk_score", F.lit(0.0)) / 100.0 * 6.0).alias("station_m"))
-    c = _latest(cv_counts.filter(F.col("ts").isNotNull()), "site_id", ["ts", "id"],
-                ["ts", "number_of_chickens", "egg_count"])
-    c = c.select("site_id", F.col("ts").alias("count_ts"), F.col("number_of_chickens").alias("last_chickens"),
-                 F.col("egg_count").alias("last_eggs"))
-    out = r.join(c, "site_id", "full")
-    if snapshots is not None:
-        out = out.join(snapshot_seeds(snapshots).drop("created_at"), "site_id", "left")
-    else:
-        out = out.withColumns({"seed_m": F.lit(0.0), "seed_minutes": F.lit(0),
-                               "seed_prev_rate": F.lit(0.0), "seed_initialised": F.lit(False)})
-    return out.select("site_id", "reading_ts", "station_m", "h2s_ppm", "co2_ppm", "nh3_ppm",
-                      "count_ts", "last_chickens", "last_eggs",
-                      F.coalesce("seed_m", F.lit(0.0)).alias("mold_m"),
-                      F.coalesce("seed_minutes", F.lit(0)).alias("mold_minutes"),
-                      F.coalesce("seed_prev_rate", F.lit(0.0)).alias("fan_prev_rate"),
-                      F.coalesce("seed_initialised", F.lit(False)).alias("fan_initialised"))
+    station = chain_seeds_from_log(readings.filter(F.col("ts").isNotNull())).select(
+        "site_id", F.col("ts").alias("reading_ts"), F.col("seed_m").alias("station_m"),
+        *[F.col(f"seed_{c}").alias(c) for c, _, _ in sen.GASES])
+    pair = _latest(cv_counts.filter(F.col("ts").isNotNull()), "site_id", ["ts", "id"],
+                   ["ts", "number_of_chickens", "egg_count"]).select(
+        "site_id", F.col("ts").alias("count_ts"), F.col("number_of_chickens").alias("last_chickens"),
+        F.col("egg_count").alias("last_eggs"))
+    return (station.join(pair, "site_id", "full").join(snapshot_seeds(snapshots), "site_id", "left").select(
+        "site_id", "reading_ts", "station_m", *[c for c, _, _ in sen.GASES], "count_ts", "last_chickens", "last_eggs",
+        F.coalesce("seed_m", F.lit(0.0)).alias("mold_m"), F.coalesce("seed_minutes", F.lit(0)).alias("mold_minutes"),
+        F.coalesce("seed_prev_rate", F.lit(0.0)).alias("fan_prev_rate"),
+        F.col("seed_prev_rate").isNotNull().alias("fan_initialised")))

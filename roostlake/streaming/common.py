@@ -20,22 +20,6 @@ from pyspark.errors import AnalysisException
 from roostlake.sources.tables import SCHEMAS
 
 
-_SIMPLE = {
-    "long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
-    "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType(),
-    "array<string>": T.ArrayType(T.StringType()),
-}
-
-
-def ddl_schema(ddl: str) -> T.StructType:
-    """A flat schema from "name type, ..." text (simple types only; no session needed)."""
-    fields = []
-    for part in ddl.split(","):
-        name, type_name = part.strip().split(None, 1)
-        fields.append(T.StructField(name, _SIMPLE[type_name.strip()]))
-    return T.StructType(fields)
-
-
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of table ``name`` in ``folder``.
 

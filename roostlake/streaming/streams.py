@@ -21,12 +21,8 @@ from roostlake.params import ControlCycleParams, SensorParams
 from roostlake.plans import jobs
 from roostlake.sources import payloads as pay
 from roostlake.sources import sensor_lines as sl
-from roostlake.sources.tables import SCHEMAS, load
-from roostlake.streaming.common import BatchTables, ddl_schema, read_stream, run_to_completion
-
-
-def _schema(ddl: str) -> T.StructType:
-    return ddl_schema(ddl)
+from roostlake.sources.tables import SCHEMAS, ddl_schema, load
+from roostlake.streaming.common import BatchTables, read_stream, run_to_completion
 
 
 def _newest(df: DataFrame, order: list[str]) -> DataFrame:
@@ -37,8 +33,8 @@ def _newest(df: DataFrame, order: list[str]) -> DataFrame:
 
 # --- Counts -------------------------------------------------------------------------
 
-PENDING = _schema("frame_id long, chickens long, eggs long")
-LAST_PAIR = _schema("site_id long, ts timestamp_ntz, frame_id long, number_of_chickens int, egg_count int")
+PENDING = ddl_schema("frame_id long, chickens long, eggs long")
+LAST_PAIR = ddl_schema("site_id long, ts timestamp_ntz, frame_id long, number_of_chickens int, egg_count int")
 
 
 def count_change_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
@@ -86,93 +82,35 @@ def count_change_stream(spark: SparkSession, folder: str, out_dir: str, max_file
 
 # --- Sensor ingest ------------------------------------------------------------------
 
-PARSED = _schema(
-    "line_id long, site_id long, ingest_ts timestamp_ntz, ts timestamp_ntz, temperature1_c double, "
-    "temperature2_c double, humidity1_pct double, humidity2_pct double, ultrasonic1_cm double, "
-    "ultrasonic2_cm double, h2s_ppm double, co2_ppm double, nh3_ppm double, junk array<string>, "
-    "error array<string>")
-MARK = _schema("max_ts timestamp_ntz")
-DISTANCES = _schema("site_id long, ts timestamp_ntz, line_id long, ultrasonic1_cm double, ultrasonic2_cm double")
-CHAIN = _schema("site_id long, window_start timestamp_ntz, seed_h2s_ppm double, seed_co2_ppm double, "
-                "seed_nh3_ppm double, seed_m double, seed_minutes int")
-
-
 def sensor_ingest_stream(spark: SparkSession, folder: str, out_dir: str, p: SensorParams = SensorParams(),
-                         delay_seconds: int = 600, max_files: int | None = None,
-                         available_now: bool = True) -> DataFrame:
+                         max_files: int | None = None, available_now: bool = True) -> DataFrame:
     """Repaired, classified five-minute readings from sensor lines arriving as files.
 
-    Event-time windows close when the watermark (newest event time seen minus
-    ``delay_seconds``) passes their end; lines older than the watermark at
-    arrival are dropped.  Samples of open windows, the last distances, the gas
-    chain and the station's mold state carry from batch to batch.  Returns
-    every reading written so far.
+    Every micro-batch goes through the ingest job, which recomputes the windows that its lines
+    touch.  So there is no watermark: late lines are taken in, a wrong clock at one site affects
+    no other line, and a batch that is run again changes nothing.  Returns every reading so far.
     """
-    lines = read_stream(spark, folder, "sensor_lines", max_files)
-    tables = BatchTables(spark, out_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = sl.parse_sensor_lines(batch, tz=p.tz)
-        mark = tables.read_latest("mark", MARK, batch_id)
-        prev_max = mark.first()[0] if mark is not None else None
-        if prev_max is not None:
-            parsed = parsed.filter(F.col("ts") >= F.lit(prev_max) - F.make_dt_interval(secs=F.lit(delay_seconds)))
-        buf = tables.read_latest("buffer", PARSED, batch_id)
-        pool = parsed if buf is None else parsed.unionByName(buf)
-        pool = pool.dropDuplicates(["site_id", "line_id"]).cache()
-        new_max = pool.agg(F.max("ts")).first()[0]
-        if prev_max is not None and (new_max is None or prev_max > new_max):
-            new_max = prev_max
-        if new_max is None:
-            pool.unpersist()
-            return
-        watermark = F.lit(new_max) - F.make_dt_interval(secs=F.lit(delay_seconds))
-        closes = window_start(F.col("ts"), p.window_seconds, 1) <= watermark
-        closing = pool.filter(closes)
-        dist = tables.read_latest("distances", DISTANCES, batch_id)
-        chain = tables.read_latest("chain", CHAIN, batch_id)
-        rows = jobs.readings_from_parsed(
-            closing, p, chain_seeds=chain,
-            distance_seeds=None if dist is None else dist.select("site_id", "ultrasonic1_cm", "ultrasonic2_cm"),
-        ).cache()
-        tables.write(rows.drop("m", "minutes"), "readings", batch_id)
-        tables.write(pool.filter(~closes), "buffer", batch_id)
-        filled = sen.with_distance_fill(closing, p, seeds=None if dist is None else
-                                        dist.select("site_id", "ultrasonic1_cm", "ultrasonic2_cm"))
-        last_d = _newest(filled.select("site_id", "ts", "line_id", "ultrasonic1_cm", "ultrasonic2_cm"),
-                         ["ts", "line_id"])
-        if dist is not None:
-            last_d = _newest(last_d.unionByName(dist), ["ts", "line_id"])
-        tables.write(last_d, "distances", batch_id)
-        last_c = rows.select("site_id", "window_start", *[F.col(c).alias(f"seed_{c}") for c, _, _ in sen.GASES],
-                             F.col("m").alias("seed_m"), F.col("minutes").alias("seed_minutes"))
-        if chain is not None:
-            last_c = last_c.unionByName(chain)
-        tables.write(_newest(last_c, ["window_start"]), "chain", batch_id)
-        tables.write(spark.createDataFrame([(new_max,)], MARK), "mark", batch_id)
-        rows.unpersist()
-        pool.unpersist()
-
-    run_to_completion(lines, handle, f"{out_dir}/_checkpoint", available_now)
-    schema = T.StructType(jobs.logs.READING_LOG_SCHEMA.fields + [T.StructField("window_start", T.TimestampNTZType())])
-    out = tables.read_all("readings", schema)
-    if out is None:
-        return spark.createDataFrame([], jobs.logs.READING_LOG_SCHEMA)
-    return out.drop("batch")
+    reading_log = f"{out_dir}/readings"
+    run_to_completion(read_stream(spark, folder, "sensor_lines", max_files),
+                      lambda batch, _: jobs.sensor_ingest(spark, batch, reading_log, p),
+                      f"{out_dir}/_checkpoint", available_now)
+    rows = jobs.ingested_readings(spark, reading_log)
+    names = jobs.logs.READING_LOG_SCHEMA.names
+    return spark.createDataFrame([], jobs.logs.READING_LOG_SCHEMA) if rows is None else rows.select(names)
 
 
 # --- Risk snapshots -----------------------------------------------------------------
 
-def newest_valid_readings(readings: DataFrame, n: int) -> DataFrame:
-    """The newest ``n`` valid readings of each site by (ts, id), all columns kept.
+def newest_readings(readings: DataFrame, n: int) -> DataFrame:
+    """The newest ``n`` readings of each site by (ts, id), and its newest valid one, all columns kept.
 
-    ``row_number() <= n`` lets Spark keep at most n rows per site in each task
-    before the shuffle (a partial group limit), so a busy site ships n rows
-    per task, not its batch.
+    ``row_number() <= n`` lets Spark keep at most n rows per site in each task before the
+    shuffle, so a busy site ships n rows per task, not its batch.
     """
     order = Window.partitionBy("site_id").orderBy(F.col("ts").desc(), F.col("id").desc())
-    return (rd.valid_environment(readings).withColumn("__r", F.row_number().over(order))
-            .filter(F.col("__r") <= n).drop("__r"))
+    newest = lambda rows, k: rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).drop("place")
+    timed = readings.filter(F.col("ts").isNotNull())
+    return newest(timed, n).union(newest(rd.valid_environment(timed), 1)).dropDuplicates()
 
 
 def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
@@ -181,7 +119,7 @@ def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_fil
     """Heat, mold and fan snapshots as stored readings arrive, seeded from earlier snapshots.
 
     Counts and weather are read as they stand when each batch runs.  Besides
-    the snapshot table, a batch keeps only each site's newest valid readings
+    the snapshot table, a batch keeps only each site's newest readings
     (the heat streak's look-back plus the newest reading a later tick may
     fall back on), so a batch reads its own rows and that short tail, never
     the whole history.  Each batch adds the cycles after the last stored
@@ -198,7 +136,7 @@ def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_fil
         pool = batch if tail is None else batch.unionByName(tail)
         jobs.risk_snapshot_cycle(spark, pool, load(spark, folder, "cv_counts"),
                                  load(spark, folder, "weather_payloads"), snapshot_log, p)
-        tables.write(newest_valid_readings(pool, keep), "tail", batch_id)
+        tables.write(newest_readings(pool, keep), "tail", batch_id)
 
     run_to_completion(readings, handle, f"{out_dir}/_checkpoint", available_now)
     out = jobs.logs.read_table(spark, snapshot_log, jobs.SNAPSHOT_SCHEMA)
@@ -207,43 +145,55 @@ def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_fil
 
 # --- Devices ------------------------------------------------------------------------
 
-CONTROL = _schema("site_id long, ts timestamp_ntz, " + ", ".join(f"{c} string" for c in dev.CONTROL_DEFAULTS))
+CONTROL = ddl_schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, "
+                     + ", ".join(f"{c} string" for c in dev.CONTROL_DEFAULTS))
+EVENTS = T.StructType(SCHEMAS["control_patches"].fields + SCHEMAS["switch_events"].fields[2:]
+                      + [T.StructField("is_patch", T.BooleanType())])
+RESTARTS = ddl_schema("site_id long, restart timestamp_ntz")
+COMMANDS = ddl_schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, device string, "
+                      "kind string, value string")
+
+
+def _standing(tables: BatchTables, name: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """Rows of a per-batch table that no later batch has computed anew."""
+    rows, restarts = tables.read_all(name, schema, before), tables.read_all("restarts", RESTARTS, before)
+    if rows is None or restarts is None:
+        return None
+    later = restarts.select(F.col("site_id").alias("site"), "restart", F.col("batch").alias("later"))
+    return rows.join(later, (F.col("site_id") == F.col("site")) & (F.col("restart") <= F.col("ts"))
+                     & (F.col("later") > F.col("batch")), "left_anti").drop("batch")
 
 
 def device_command_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
                           available_now: bool = True) -> DataFrame:
-    """Device commands from control patches arriving as files, joined to the daily schedule.
+    """Device commands from control patches and switch readings, both arriving as files.
 
-    Switch readings up to the batch's newest patch time are taken from the
-    switch table as it stands; the control row of each site carries from batch
-    to batch.  Returns every command written so far.
+    A batch computes each of its sites from the earliest new event on, starting from the control
+    row before it; what earlier batches said about that time no longer stands.  So the order of
+    arrival does not matter.  Returns every command that stands.
     """
-    patches = read_stream(spark, folder, "control_patches", max_files)
+    events = read_stream(spark, folder, "control_patches", max_files).withColumn("is_patch", F.lit(True)).unionByName(
+        read_stream(spark, folder, "switch_events", max_files).withColumn("is_patch", F.lit(False)),
+        allowMissingColumns=True)
     tables = BatchTables(spark, out_dir)
     payloads = load(spark, folder, "sun_payloads")
     schedule = dev.attach_sun_schedule(payloads, pay.parse_sun_times(payloads))
-    out_schema = _schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, device string, "
-                         "kind string, value string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seeds = tables.read_latest("control", CONTROL, batch_id)
-        bounds = batch.groupBy("site_id").agg(F.max("ts").alias("__hi"))
-        if seeds is not None:
-            bounds = bounds.join(seeds.select("site_id", F.col("ts").alias("__lo")), "site_id", "left")
-        else:
-            bounds = bounds.withColumn("__lo", F.lit(None).cast("timestamp_ntz"))
-        switches = (load(spark, folder, "switch_events").join(bounds, "site_id")
-                    .filter((F.col("ts") <= F.col("__hi")) & (F.col("__lo").isNull() | (F.col("ts") > F.col("__lo"))))
-                    .drop("__hi", "__lo"))
-        ticks = dev.control_ticks(batch, switches, seeds).cache()
-        commands = dev.device_commands(dev.device_targets(ticks, schedule))
-        tables.write(commands, "commands", batch_id)
-        last = _newest(ticks.select("site_id", "ts", *dev.CONTROL_DEFAULTS), ["ts"])
-        if seeds is not None:
-            last = _newest(last.unionByName(seeds), ["ts"])
-        tables.write(last, "control", batch_id)
+        tables.write(batch.select(EVENTS.names), "events", batch_id)
+        touched = batch.groupBy("site_id").agg(F.min("ts").alias("restart"))
+        known = tables.read_all("events", EVENTS, batch_id + 1).drop("batch")
+        again = known.join(touched, "site_id").filter(F.col("ts") >= F.col("restart"))
+        before = _standing(tables, "control", CONTROL, batch_id)
+        if before is not None:
+            before = _newest(before.join(touched, "site_id").filter(F.col("ts") < F.col("restart")).drop("restart"),
+                             ["ts", "trigger", "patch_id"])
+        ticks = dev.control_ticks(again.filter("is_patch"), again.filter("NOT is_patch"), before).cache()
+        tables.write(dev.device_commands(dev.device_targets(ticks, schedule)), "commands", batch_id)
+        tables.write(ticks, "control", batch_id)
+        tables.write(touched, "restarts", batch_id)
         ticks.unpersist()
 
-    run_to_completion(patches, handle, f"{out_dir}/_checkpoint", available_now)
-    out = tables.read_all("commands", out_schema)
-    return out.drop("batch") if out is not None else spark.createDataFrame([], out_schema)
+    run_to_completion(events, handle, f"{out_dir}/_checkpoint", available_now)
+    commands = _standing(tables, "commands", COMMANDS)
+    return spark.createDataFrame([], COMMANDS) if commands is None else commands

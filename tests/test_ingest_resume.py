@@ -1,38 +1,61 @@
-"""The sensor ingest job run in two parts, cut at a window boundary, stores what one run stores."""
+"""The sensor ingest job stores the same readings whatever order and number of runs its lines come in."""
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from roostlake.plans import jobs
-from roostlake.sources import sensor_lines as sl
-from roostlake.sources.tables import load
+from roostlake.sources.tables import SCHEMAS, load
 from conftest import data_dir
 
-COLS = ["id", "site_id", "ts", "temperature_c", "humidity_pct", "temperature_status", "humidity_status",
-        "feeder_pct", "waterer_pct", "feeder_status", "waterer_status", "h2s_ppm", "co2_ppm", "nh3_ppm",
-        "mold_risk_score", "error"]
-
 
 def _rows(df):
-    return sorted(tuple(r[c] for c in COLS) for r in df.collect())
-
-
-@pytest.mark.parametrize("folder", ["sf0.001"])
-def test_two_runs_equal_one(spark, folder):
-    path = data_dir(folder)
-    lines = load(spark, path, "sensor_lines")
-    parsed = sl.parse_sensor_lines(lines)
-    split_log = tempfile.mkdtemp(prefix="readings-split-")
-    sizes = []
-    for day in range(6, 30, 4):
-        boundary = datetime(2025, 6, day, 12, 0)
-        early = lines.join(parsed.filter(F.col("ts") < F.lit(boundary)).select("line_id"), "line_id", "left_semi")
-        sizes.append(jobs.sensor_ingest(spark, early, split_log).count())
-    first = sizes[0]
-    split = jobs.sensor_ingest(spark, lines, split_log)
-    whole = jobs.sensor_ingest(spark, lines, tempfile.mkdtemp(prefix="readings-"))
-    a, b = _rows(split), _rows(whole)
-    assert 0 < first < len(b)
-    assert a == b
+    return sorted(tuple(str(r[c]) for c in df.columns) for r in df.collect())
+
+
+def _log():
+    return tempfile.mkdtemp(prefix="readings-")
+
+
+def test_any_split_of_the_lines_equals_one_run(spark):
+    lines = load(spark, data_dir("sf0.001"), "sensor_lines").dropDuplicates(["site_id", "line_id"])
+    whole = _rows(jobs.sensor_ingest(spark, lines, _log()))
+    split = _log()
+    for part in range(3):
+        # Lines of one window fall into all parts, so most come late.
+        got = jobs.sensor_ingest(spark, lines.filter(F.pmod(F.xxhash64("line_id"), F.lit(3)) == part), split)
+    assert len(whole) > 100 and _rows(got) == whole
+    assert _rows(jobs.sensor_ingest(spark, lines, split)) == whole
+
+
+def _line(i, site, ts, temperature, gas="1"):
+    # Made up for the test.
+    value = (f'{{"timestamp": "{ts.isoformat()}", "temperature1_c": {temperature}, "temperature2_c": {temperature}, '
+             f'"humidity1_pct": 60, "humidity2_pct": 60, "ultrasonic1_cm": {40 if i % 2 else "null"}, '
+             f'"ultrasonic2_cm": 20, "h2s_ppm": {gas}, "co2_ppm": 900, "nh3_ppm": 2}}')
+    return (i, site, datetime(2025, 6, 3), value)
+
+
+def test_cut_inside_a_window_with_a_late_and_a_future_line(spark):
+    noon = datetime(2025, 6, 3, 12)
+    first = [_line(1, 1, noon, 20), _line(2, 1, noon + timedelta(seconds=30), 20),
+             _line(3, 1, datetime(2099, 1, 1), 25, "null"), _line(4, 2, noon, 18)]
+    second = [_line(5, 1, noon + timedelta(seconds=60), 30), _line(6, 1, noon + timedelta(seconds=90), 30),
+              _line(7, 1, noon - timedelta(hours=2), 10, "4"), _line(8, 2, noon + timedelta(minutes=10), 19, "null")]
+    frame = lambda rows: spark.createDataFrame(rows, SCHEMAS["sensor_lines"])
+    log = _log()
+    jobs.sensor_ingest(spark, frame(first), log)
+    got = jobs.sensor_ingest(spark, frame(second), log)
+    assert _rows(got) == _rows(jobs.sensor_ingest(spark, frame(first + second), _log()))
+    assert {r.ts: r.temperature_c for r in got.filter("site_id = 1").collect()}[noon + timedelta(seconds=90)] == 25.0
+
+
+def test_rejected_lines_are_kept_once(spark):
+    noon = datetime(2025, 6, 3, 12)
+    lines = spark.createDataFrame([_line(1, 1, noon, 20), (2, 1, None, "{} garbage"), (3, 1, noon, None)],
+                                  SCHEMAS["sensor_lines"])
+    log, place = _log(), tempfile.mkdtemp(prefix="rejected-") + "/table"
+    for _ in range(2):
+        jobs.sensor_ingest(spark, lines, log, quarantine=place)
+    assert {(r.line_id, r.reason) for r in spark.read.parquet(place).collect()} == {(2, "not_json"), (3, "blank")}
+    assert spark.read.parquet(place).count() == 2

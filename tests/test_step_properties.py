@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roostlake.operators.mold import mold_step
-from roostlake.operators.ventilation import fan_step
+from roostlake.operators.ventilation import next_rate
 from roostlake.params import FanParams, MoldParams
 
 temps = st.floats(min_value=-30, max_value=60, allow_nan=False)
@@ -25,26 +25,15 @@ def test_mold_index_stays_in_range(steps, p_c, start):
         assert mmax >= 0.0
 
 
-Cycle = namedtuple("Cycle", "emergency h2s co2 co2_floor_raw co2_floor heat_base heat_boost heat_score t_in t_amb "
-                            "humidity_ratio rh h2s_boost")
-maybe = lambda s: st.one_of(st.none(), s)
+Cycle = namedtuple("Cycle", "emergency cold co2_floor steady drying boost")
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.builds(
-    Cycle, st.booleans(), st.floats(0, 10), maybe(st.floats(300, 5000)), st.floats(-50, 300),
-    st.floats(0, 150), maybe(st.floats(0, 400)), st.sampled_from([1.0, 1.1, 1.2, 1.3]), st.floats(0, 100),
-    st.floats(-5, 40), st.floats(-10, 40), maybe(st.floats(0.01, 5)), st.floats(0, 1), maybe(st.floats(0, 90))),
-    min_size=1, max_size=40))
+@given(st.lists(st.builds(Cycle, st.booleans(), st.booleans(), st.floats(0, 150), st.floats(0, 400), st.floats(0, 5),
+                          st.floats(0, 90)), min_size=1, max_size=40))
 def test_fan_rate_bounded_and_slew_limited(cycles):
-    p = FanParams()
-    prev, started = 0.0, False
-    for c in cycles:
-        rate, reason = fan_step(prev, started, c, p)
-        assert 0.0 <= rate <= 150.0 and reason
-        base = prev if started else 37.5
-        if c.emergency:
-            assert rate == 150.0
-        else:
-            assert abs(rate - base) <= 50.0 + 1e-9
-        prev, started = rate, True
+    rate = 37.5
+    for cycle in cycles:
+        before, rate = rate, next_rate(rate, cycle, FanParams())
+        assert 0.0 <= rate <= 150.0
+        assert rate == 150.0 if cycle.emergency else abs(rate - before) <= 50.0 + 1e-9

@@ -72,27 +72,32 @@ def test_snapshot_stream_equals_one_run(spark):
     assert key(got) == key(whole)
 
 
-def test_ingest_stream_equals_batch_for_closed_windows(spark):
-    from roostlake.plans import jobs
-    from roostlake.sources import sensor_lines as sl
-    from roostlake.sources.tables import load
-    src = data_dir("sf0.001")
-    lines = load(spark, src, "sensor_lines")
-    # Land lines in event-time order, so none arrives behind the watermark.
-    order = sl.parse_sensor_lines(lines).select("line_id", "ts").toPandas()
-    con = duckdb.connect()
-    con.register("order_df", order)
-    con.execute("CREATE TABLE p AS SELECT line_id, ntile(3) OVER (ORDER BY ts, line_id) - 1 AS piece FROM order_df")
-    landing = tempfile.mkdtemp(prefix="landing-")
-    out = tempfile.mkdtemp(prefix="sensor-stream-")
-    for i in range(3):
-        con.execute(f"COPY (SELECT DISTINCT s.* FROM '{src}/sensor_lines.parquet' s JOIN p USING (line_id) "
-                    f"WHERE p.piece = {i}) TO '{landing}/sensor_lines-{i}.parquet' (FORMAT parquet)")
+def _land(src: str, dst: str, name: str, piece: int, pieces: int) -> None:
+    """One of ``pieces`` files of a table, with rows from all over its time span."""
+    duckdb.sql(f"COPY (SELECT * FROM '{src}/{name}.parquet' WHERE hash(site_id, date_trunc('hour', "
+               f"{'ingest_ts' if name == 'sensor_lines' else 'ts'})) % {pieces} = {piece}) "
+               f"TO '{dst}/{name}-{piece}.parquet' (FORMAT parquet)")
+
+
+def _sorted(df, cols):
+    return sorted(tuple(str(r[c]) for c in cols) for r in df.collect())
+
+
+def test_ingest_stream_equals_batch(spark):
+    src, landing, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="sensor-stream-")
+    for i in range(2):
+        _land(src, landing, "sensor_lines", i, 2)
         got = streams.sensor_ingest_stream(spark, landing, out, max_files=1)
-    batch = jobs.sensor_ingest(spark, lines, tempfile.mkdtemp(prefix="readings-"))
-    cols = ["site_id", "ts", "temperature_c", "humidity_pct", "feeder_pct", "waterer_pct", "h2s_ppm", "co2_ppm",
-            "nh3_ppm", "mold_risk_score", "error"]
-    whole = {(r.site_id, r.ts): tuple(r[c] for c in cols) for r in batch.collect()}
-    streamed = {(r.site_id, r.ts): tuple(r[c] for c in cols) for r in got.collect()}
-    assert streamed and len(streamed) > 0.9 * len(whole)
-    assert {k: whole.get(k) for k in streamed} == streamed
+    whole = catalog.ingested_readings(spark, src)
+    assert _sorted(got, got.columns) == _sorted(whole, got.columns) != []
+
+
+def test_device_stream_equals_batch(spark):
+    src, landing, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="device-stream-")
+    duckdb.sql(f"COPY (SELECT * FROM '{src}/sun_payloads.parquet') TO '{landing}/sun_payloads.parquet' (FORMAT parquet)")
+    for i in range(2):
+        for name in ["control_patches", "switch_events"]:
+            _land(src, landing, name, i, 2)
+        got = streams.device_command_stream(spark, landing, out)
+    whole = catalog.commands(spark, src)
+    assert _sorted(got, whole.columns) == _sorted(whole, whole.columns) != []
