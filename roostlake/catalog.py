@@ -21,7 +21,10 @@ from roostlake.operators import mold
 from roostlake.operators import readings as rd
 from roostlake.operators import sensors as sen
 from roostlake.operators import ventilation as vent
+from roostlake.operators.pictures import frame_files, frozen_cameras
+from roostlake.operators.scenarios import scenario_replay
 from roostlake.sources import payloads as pay
+from roostlake.sources.files import exported_counts
 from roostlake.sources import sensor_lines as sl
 from roostlake.sources.tables import load
 
@@ -223,6 +226,32 @@ def weather_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
     return pay.weather_fallback_rate(_weather(spark, folder))
 
 
+def unique_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return rd.dedupe_readings(_readings(spark, folder))
+
+
+def house_days(spark: SparkSession, folder: str) -> DataFrame:
+    return rd.daily_house_report(_readings(spark, folder), load(spark, folder, "cv_counts"), _weather(spark, folder))
+
+
+def warmer_histories(spark: SparkSession, folder: str) -> DataFrame:
+    return scenario_replay(_readings(spark, folder))
+
+
+# --- Pictures and exported files ------------------------------------------------------
+
+def picture_files(spark: SparkSession, folder: str) -> DataFrame:
+    return frame_files(load(spark, folder, "camera_images"))
+
+
+def hanging_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    return frozen_cameras(picture_files(spark, folder))
+
+
+def counts_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return exported_counts(load(spark, folder, "count_exports"))
+
+
 # --- Counts and crowding ------------------------------------------------------------
 
 def frames(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,28 +57,6 @@ def carry_last(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[s
     return out.drop(*tmp.values(), *[f"__l_{n}" for n in values], *[f"__p_{n}" for n in values])
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str],
-                values: dict[str, Column], include_current: bool = True) -> DataFrame:
-    """Add, per name in ``values``, the running sum of its (numeric) expression."""
-    tmp = {name: f"__v_{name}" for name in values}
-    staged = df.withColumns({tmp[n]: expr for n, expr in values.items()})
-    end = 0 if include_current else -1
-    local_w = Window.partitionBy(*keys, chunk).orderBy(*_cols(order)).rowsBetween(_U, end)
-    staged = staged.withColumns({
-        f"__l_{n}": F.coalesce(F.sum(tmp[n]).over(local_w), F.lit(0)) for n in values
-    })
-    summary = staged.groupBy(*keys, chunk).agg(*[
-        F.coalesce(F.sum(tmp[n]), F.lit(0)).alias(f"__s_{n}") for n in values
-    ])
-    prev_w = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(_U, -1)
-    summary = summary.select(*keys, chunk, *[
-        F.coalesce(F.sum(f"__s_{n}").over(prev_w), F.lit(0)).alias(f"__p_{n}") for n in values
-    ])
-    out = staged.join(summary, on=[*keys, chunk], how="left")
-    out = out.withColumns({n: F.col(f"__l_{n}") + F.col(f"__p_{n}") for n in values})
-    return out.drop(*tmp.values(), *[f"__l_{n}" for n in values], *[f"__p_{n}" for n in values])
-
-
 def previous_row(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str],
                  name: str, fields: Sequence[str]) -> DataFrame:
     """Add ``name``: a struct of ``fields`` of the previous row (NULL on a key's first row)."""

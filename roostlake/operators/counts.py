@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roostlake.functions.scans import previous_row, running_sum
+from roostlake.functions.scans import previous_row
 from roostlake.params import CrowdingParams
 
 
-def scan_frames(frames: DataFrame, name_chunk_len: int = 25) -> DataFrame:
+def scan_frames(frames: DataFrame) -> DataFrame:
     """Readable ``.jpg`` frames with their position per site in file-name order.
 
-    The rank is a running count over (file_name, frame_id).  It is computed in
-    chunks of equal file-name prefix (a fixed-length prefix is monotone in
-    byte order), so a site's frames spread over many tasks.
+    A site lands about one frame a minute, so its window grows with the time span only.
     """
     kept = frames.filter(F.lower(F.col("file_name")).endswith(".jpg")
                          & (F.col("width") > 0) & (F.col("height") > 0))
-    kept = kept.withColumn("__chunk", F.substring("file_name", 1, name_chunk_len))
-    ranked = running_sum(kept, ["site_id"], "__chunk", ["file_name", "frame_id"], {"rank": F.lit(1)})
-    return ranked.select("frame_id", "site_id", "ts", "file_name", "width", "height",
-                         F.col("rank").cast("long"))
+    by_name = Window.partitionBy("site_id").orderBy("file_name", "frame_id")
+    return kept.select("frame_id", "site_id", "ts", "file_name", "width", "height",
+                       F.row_number().over(by_name).cast("long").alias("rank"))
 
 
 def count_detections(frames: DataFrame, boxes: DataFrame) -> DataFrame:

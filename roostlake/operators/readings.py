@@ -8,6 +8,8 @@ over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def read_log(readings: DataFrame) -> DataFrame:
         "id", "site_id", "ts", "temperature_c", "humidity_pct", "h2s_ppm", "co2_ppm", "nh3_ppm", "error")
 
 
+def dedupe_readings(readings: DataFrame) -> DataFrame:
+    """Readings that were stored again under a new id count once, as the copy with the smallest id."""
+    values = [c for c in readings.columns if c != "id"]
+    return readings.groupBy(*values).agg(F.min("id").alias("id")).select(readings.columns)
+
+
 def valid_environment(readings: DataFrame) -> DataFrame:
     """Rows usable for risk work: a time and finite temperature and humidity."""
     return readings.filter(F.col("ts").isNotNull() & is_finite(F.col("temperature_c"))
@@ -272,3 +280,27 @@ def readings_at_ticks(valid: DataFrame, every_seconds: int = 600) -> DataFrame:
                       F.col("__r.reading_ts").alias("reading_ts"),
                       F.col("__r.temperature_c").alias("temperature_c"),
                       F.col("__r.humidity_pct").alias("humidity_pct"))
+
+
+def daily_house_report(readings: DataFrame, counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """One line per house and day: climate, heat alerts, flock, laying, refills and outdoor temperature.
+
+    ``weather`` is ``parse_weather`` output.  Each source is reduced to one row per house and day
+    before they meet.  A day appears if any source has a row for it.
+    """
+    day = lambda time: F.to_date(time).alias("day")
+    valid = valid_environment(readings)
+    parts = [
+        readings.filter("ts IS NOT NULL").select("site_id", day("ts")).distinct(),
+        daily_site_conditions(valid).select("site_id", "day", "avg_t", "max_t", "avg_rh", "max_co2"),
+        heat_risk(valid).groupBy("site_id", day("ts")).agg(F.count_if(F.col("level").startswith("HIGH")).alias("high_heat")),
+        counts.filter("ts IS NOT NULL").groupBy("site_id", day("ts")).agg(
+            F.avg("number_of_chickens").alias("flock"), F.max("egg_count").alias("max_eggs")),
+        feeder_refills(readings).groupBy("site_id", day("ts")).agg(F.count("*").alias("refills")),
+        weather.filter("fetched_at IS NOT NULL").groupBy("site_id", day("fetched_at")).agg(
+            F.avg(F.when(~F.col("fallback"), F.col("t_amb"))).alias("outdoor_t")),
+    ]
+    joined = reduce(lambda a, b: a.join(b, ["site_id", "day"], "full"), parts)
+    return joined.fillna(0, ["high_heat", "refills"]).select(
+        "site_id", "day", "avg_t", "max_t", "avg_rh", "max_co2", "high_heat", "flock", "max_eggs",
+        F.try_divide("max_eggs", "flock").alias("eggs_per_hen"), "refills", "outdoor_t")

@@ -12,6 +12,11 @@ input when counts are exported as files) with columns cast by name.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +49,27 @@ def read_count_log(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
     present = [c for c in COUNT_LOG_COLUMNS if c in raw.columns]
     return raw.select(*[F.col(c).try_cast(COUNT_LOG_COLUMNS[c]).alias(c) for c in present])
+
+
+def exported_counts(exports: DataFrame) -> DataFrame:
+    """Bird counts from exported CSV files, one file per row of ``exports`` in ``content``.
+
+    Columns are found by the names in the header.  ``record`` is the record's position in its
+    file.  Records without a whole number of birds give no row; an unusable time is NULL.
+    """
+    @F.arrow_udf("array<struct<record:long,time:string,birds:string>>")
+    def records(contents: pa.Array) -> pa.Array:
+        csv.field_size_limit(sys.maxsize)
+        files = []
+        for content in contents.to_pylist():
+            rows = (row for row in csv.reader(io.StringIO(content or "", newline="")) if row)
+            header = next(rows, [])
+            files.append([{"record": i, "time": row.get("timestamp"), "birds": row.get("chicken_count")}
+                          for i, row in enumerate((dict(zip(header, values)) for values in rows), 1)])
+        return pa.array(files, pa.list_(pa.struct([("record", pa.int64()), ("time", pa.string()), ("birds", pa.string())])))
+
+    rows = exports.select("export_id", "site_id", F.explode(records("content")).alias("row"))
+    whole = F.regexp_extract("row.birds", r"^\s*([+-]?[0-9]+)\s*\z", 1).try_cast("int")
+    time = F.when(F.col("row.time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.col("row.time"))
+    return rows.select("export_id", "row.record", "site_id", time.try_cast("timestamp_ntz").alias("ts"),
+                       whole.alias("number_of_chickens")).filter("number_of_chickens IS NOT NULL")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 _SIMPLE = {
     "long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
     "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType(),
+    "binary": T.BinaryType(),
     "array<string>": T.ArrayType(T.StringType()),
 }
 
@@ -100,6 +101,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("top", T.BooleanType()),
         T.StructField("bottom", T.BooleanType()),
     ]),
+    "camera_images": ddl_schema("image_id long, path string, landed_at timestamp_ntz, content binary"),
+    "count_exports": ddl_schema("export_id long, site_id long, exported_at timestamp_ntz, content string"),
 }
 
 

@@ -4,7 +4,8 @@ import math
 import duckdb
 
 TABLES = ["sensor_lines", "sensor_readings", "camera_frames", "frame_boxes", "cv_counts",
-          "weather_payloads", "sun_payloads", "control_patches", "switch_events"]
+          "weather_payloads", "sun_payloads", "control_patches", "switch_events", "camera_images",
+          "count_exports"]
 
 
 def duck(folder: str, sql: str):

@@ -42,6 +42,8 @@ CASES = [
     (catalog.heatmap, "chicken_cell_heat.sql"),
     (catalog.sun_times, "local_sun_times.sql"),
     (catalog.schedule, "door_schedule.sql"),
+    (catalog.unique_readings, "unique_readings.sql"),
+    (catalog.hanging_cameras, "camera_freezes.sql"),
     (catalog.appended_reading_log, "reading_log_append.sql"),
 ]
 

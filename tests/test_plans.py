@@ -12,7 +12,9 @@ WRITES = {"appended_reading_log", "ingested_readings", "snapshot_cycle", "count_
           "device_job", "quarantined_lines", "reports", "ventilation_only", "count_stream", "ingest_stream", "snapshot_stream", "command_stream"}
 # Reports built on a per-site ordered recurrence (gas fallbacks, mold index, fan rate).
 RECURRENCES = {"gases", "mold_index_table", "mold_summary_table", "mold_assessment_table", "fan_rates",
-               "snapshots", "ventilation_days", "seeds"}
+               "snapshots", "ventilation_days", "seeds", "warmer_histories"}
+# Reports that read a file format in Python.
+FILES = {"counts_from_files"}
 REPORTS = sorted(name for name, fn in vars(catalog).items()
                  if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == catalog.__name__
                  and name not in WRITES)
@@ -25,4 +27,4 @@ def test_plan_shape(spark, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
     python = any(node in plan for node in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"))
-    assert python == (name in RECURRENCES), name
+    assert python == (name in RECURRENCES | FILES), name
