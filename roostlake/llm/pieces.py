@@ -7,20 +7,24 @@ every run of spaces, and the parts ("pre-tokens") never share a piece.
 """
 
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Entries that a worker's cache may hold, and the longest pre-token it keeps.
-CACHE_ENTRIES, CACHE_CHARS = 300_000, 40
+#: Entries that each half of a worker's cache may hold, and the longest pre-token it keeps.
+CACHE_ENTRIES, CACHE_CHARS = 150_000, 40
 
 _PRE_TOKEN = re.compile(" +[^ ]*")
-_RUN = re.compile(r" *[^\W\d_]+| *[\W\d_]+")
+_RUN = regex.compile(r" *\p{L}+| *\p{Nd}| *[^\p{L}\p{Nd}]+")
 
 
 def _pre_tokens(text: str) -> list[str]:
@@ -38,16 +42,23 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 class _WorkerCache(dict):
-    """Results by pre-token: a fixed table, and misses kept up to a bound."""
+    """Results by pre-token: a fixed table, and misses kept up to a bound.
+
+    When the cache is full, it starts anew and takes from the previous one what is asked for
+    again.  So frequent pre-tokens stay.
+    """
 
     def __init__(self, fixed: dict, compute):
         super().__init__(fixed)
-        self.fixed, self.compute = fixed, compute
+        self.fixed, self.compute, self.previous = fixed, compute, {}
 
     def __missing__(self, part: str):
-        value = self.compute(part)
+        value = self.previous.get(part)
+        if value is None:
+            value = self.compute(part)
         if len(part) <= CACHE_CHARS:
             if len(self) >= len(self.fixed) + CACHE_ENTRIES:
+                self.previous = dict(self)
                 self.clear()
                 self.update(self.fixed)
             self[part] = value
@@ -140,13 +151,13 @@ class PieceEncoder:
         # Pieces of spaces only have no real score; they count as little as an unknown character.
         self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (max(score, self.unknown), i) for i, score in scores.items()}
         self.longest = max(map(len, self.pieces))
-        # Prefix tree: each node has its children by character, and the score if a piece ends there.
-        self.tree: list = [{}, None]
-        for piece, (score, _) in self.pieces.items():
-            node = self.tree
-            for character in piece:
-                node = node[0].setdefault(character, [{}, None])
-            node[1] = score
+        # Finds all pieces in a text in one pass, for each end the longest first.
+        self.found = ahocorasick.Automaton()
+        for piece, (score, i) in self.pieces.items():
+            self.found.add_word(piece, (len(piece), score, i))
+        self.found.make_automaton()
+        #: A single character that is not a piece.
+        self.lone = (1, self.unknown, None)
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.surface = [b""] * len(processor)
         for piece, (_, i) in self.pieces.items():
@@ -174,42 +185,43 @@ class PieceEncoder:
             start, window = start + common, 8 * self.longest if common else 2 * window
         return ids
 
-    def _best_paths(self, text: str) -> list[int]:
-        """For each position, where the last piece of the best way to it begins."""
-        size, longest, tree, unknown = len(text), self.longest, self.tree, self.unknown
-        best, back = [0.0] + [float("-inf")] * size, [0] * (size + 1)
-        for begin in range(size):
-            here, node, end = best[begin], tree, begin
-            if here + unknown > best[begin + 1]:
-                best[begin + 1], back[begin + 1] = here + unknown, begin
-            for character in text[begin:begin + longest]:
-                node = node[0].get(character)
-                if node is None:
-                    break
-                end += 1
-                score = node[1]
-                if score is not None and here + score > best[end]:
-                    best[end], back[end] = here + score, begin
+    def _best_paths(self, text: str) -> list[tuple]:
+        """For each position, the last piece of the best way to it: its length, score and id."""
+        size, unknown, lone = len(text), self.unknown, self.lone
+        best, back = [0.0] + [float("-inf")] * (size + 1), [lone] * (size + 2)
+        done = 0
+        # The last, made-up match completes the positions after the last piece.
+        for last, piece in chain(self.found.iter(text), [(size, lone)]):
+            while done < last:
+                way = best[done] + unknown
+                done += 1
+                if way > best[done]:
+                    best[done], back[done] = way, lone
+            way = best[last + 1 - piece[0]] + piece[1]
+            if way > best[last + 1]:
+                best[last + 1], back[last + 1] = way, piece
         return back
 
-    def _meeting_point(self, back: list[int], size: int) -> int:
+    def _meeting_point(self, back: list[tuple], size: int) -> int:
         """The last boundary that the paths to all open positions share."""
         alive = set(range(size - self.longest + 1, size + 1))
         while len(alive) > 1:
             latest = max(alive)
             alive.remove(latest)
-            alive.add(back[latest])
+            alive.add(latest - back[latest][0])
         return alive.pop()
 
-    def _commit(self, text: str, back: list[int], end: int, ids: list[int]) -> None:
-        parts = []
+    def _commit(self, text: str, back: list[tuple], end: int, ids: list[int]) -> None:
+        """Add the ids of the best way to ``end``, which is followed backwards."""
+        found = []
         while end > 0:
-            begin = back[end]
-            found = self.pieces.get(text[begin:end])
-            parts.append([found[1]] if found else [self.byte_ids[b] for b in text[begin:end].encode()])
-            end = begin
-        for part in reversed(parts):
-            ids += part
+            length, _, i = back[end]
+            if i is None:
+                found += [self.byte_ids[b] for b in reversed(text[end - 1].encode())]
+            else:
+                found.append(i)
+            end -= length
+        ids += reversed(found)
 
     def decode(self, ids) -> str:
         """The text of ``ids``: the exact inverse of encoding a text with a space put before it."""
@@ -218,14 +230,15 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(shared) -> tuple[PieceEncoder, _WorkerCache]:
-    """The encoder, and the ids of pre-tokens as little-endian bytes.
+    """The encoder, and the ids of pre-tokens as the bytes of an int array.
 
-    All paths also meet between a letter and a sign if no piece holds such a pair.  New pre-tokens
-    are then put together from their runs of letters and of signs, of which there are fewer.
+    All paths also meet where no piece holds both neighbours: between a letter and a sign, and
+    around each digit.  If the vocabulary is like that, new pre-tokens are put together from
+    their runs of letters and of signs and their digits, of which there are fewer.
     """
     encoder = PieceEncoder(shared.value)
-    encode = lambda text: np.array(encoder.encode(text), "<i4").tobytes()
-    if any(len(set(map(str.isalpha, piece.lstrip(" ")))) > 1 for piece in encoder.pieces):
+    encode = lambda text: array("i", encoder.encode(text)).tobytes()
+    if any(len(_RUN.findall(piece.strip(" "))) > 1 for piece in encoder.pieces):
         return encoder, _WorkerCache({}, lambda part: encode(" " + part))
     runs = _WorkerCache({}, encode).__getitem__
     return encoder, _WorkerCache({}, lambda part: b"".join(map(runs, _RUN.findall(" " + part))))
