@@ -1,7 +1,7 @@
 """Operators over the stored five-minute reading log.
 
 Row-wise work is Column expressions.  Anything that looks at a site's
-previous rows (streaks, gaps, refills, episodes, ticks) goes through the
+previous rows (gaps, refills, episodes, ticks), except the short look-back of streaks, goes through the
 day-chunked scans of ``roostlake.functions.scans`` so a busy site is spread
 over many tasks.
 """
