@@ -1,7 +1,7 @@
-"""Benchmark decontamination: rare word n-grams find test items in documents, alignment confirms them."""
+"""Benchmark decontamination: word n-grams find test items in documents, alignment confirms them."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -66,22 +66,6 @@ class TestItems:
                 self.seeds[gram].append((place, offset))
         self.seeds = dict(self.seeds)
 
-    def keep_rare(self, frequency: dict[tuple, int]) -> None:
-        """Keep the rarer half of each item's n-grams, and eight at least.
-
-        Rarity is relative to the item: one that leaked into a third of the corpus keeps its seeds.
-        """
-        own: dict[int, list[tuple]] = defaultdict(list)
-        for gram, spots in self.seeds.items():
-            for place in {p for p, _ in spots}:
-                own[place].append(gram)
-        kept = defaultdict(list)
-        for place, grams in own.items():
-            grams.sort(key=lambda g: (frequency.get(g, 0), g))
-            for gram in grams[:max(8, len(grams) // 2)]:
-                kept[gram] += [spot for spot in self.seeds[gram] if spot[0] == place]
-        self.seeds = dict(kept)
-
     def leaks(self, text: str | None, least: float) -> list[dict]:
         words = _words(text)
         seeds = self.seeds
@@ -93,19 +77,27 @@ class TestItems:
         return [leak for place, starts in sorted(hits.items()) if (leak := self._confirm(words, place, starts, least))]
 
     def _confirm(self, words: list[str], place: int, starts: list[int], least: float) -> dict | None:
-        """The best alignment of an item around its seeds, if it is good enough."""
+        """The best alignment of an item around its seeds, if it is good enough.
+
+        A copy can begin before the document does, so the first start may be negative.
+        """
         item_id, item = self.items[place]
-        size, best, done = len(item), (0.0, 0, 0), -1
+        size, best, done = len(item), (0.0, 0, 0), -len(item)
         numbers = {w: n for n, w in enumerate(dict.fromkeys(item))}
+        own = np.array([numbers[w] for w in item])
         for start in sorted(set(starts)):
             if start >= 0 and words[start:start + size] == item:
                 best = (1.0, start, start + size)
                 break
             if start <= done:
                 continue  # the window before holds this copy too
-            low, done = max(0, start - size // 2), start + size // 2
-            window = words[low:done + size + size // 2 + 1]
-            share, begin, end = align(np.array([numbers[w] for w in item]), np.array([numbers.get(w, -1) for w in window]))
+            low, done = max(0, start - size), start + size // 2
+            passage = np.array([numbers.get(w, -1) for w in words[low:done + 2 * size + 1]])
+            # No alignment scores more than the words that both have, in any order.
+            common = np.minimum(np.bincount(own), np.bincount(passage[passage >= 0], minlength=len(numbers))).sum()
+            if common / size < least:
+                continue
+            share, begin, end = align(own, passage)
             if share > best[0]:
                 best = (share, low + begin, low + end)
         if best[0] < least:
@@ -113,26 +105,12 @@ class TestItems:
         return {"item_id": item_id, "similarity": best[0], "start": best[1], "end": best[2]}
 
 
-def _frequencies(docs: DataFrame, text: str, shared) -> dict[tuple, int]:
-    """In how many documents each seed occurs: counted over all of them, one row for a seed and task."""
-    def count(batches):
-        seeds, total = shared.value.seeds, Counter()
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                total.update({g for g in _grams(_words(t)) if g in seeds})
-        yield pa.RecordBatch.from_pydict({"seed": pa.array([" ".join(g) for g in total], pa.string()),
-                                          "n": pa.array(list(total.values()), pa.int64())})
-
-    counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "seed string, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {tuple(r["seed"].split(" ")): r["n"] for r in counted.collect()}
-
-
 def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", out: str = "leaks", least: float = 0.6,
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Add the test items that each whole text contains, also as edited copies.
 
-    The rarer n-grams of each item, by how many documents hold them, are looked up in every
-    document.  Around a hit, the item is aligned with the passage word by word; a score of
+    All n-grams of each item are looked up in every document, so any that an edited copy still
+    has leads to it.  Around a hit, the item is aligned with the passage word by word; a score of
     ``least`` of a perfect copy's counts as a leak.  The column holds item_id, similarity and the
     place (first word, end exclusive) of the best copy of each item.
 
@@ -146,9 +124,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", out: str =
         if turn:
             result = stage(result, "leaks")
         own = TestItems(sorted((r["id"], r["body"]) for r in items.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn).collect()))
-        context = docs.sparkSession.sparkContext
-        own.keep_rare(_frequencies(docs, text, context.broadcast(own)))
-        result = result.withColumn(out, F.concat(out, _leaks(context.broadcast(own), least)(F.col(text))))
+        shared = docs.sparkSession.sparkContext.broadcast(own)
+        result = result.withColumn(out, F.concat(out, _leaks(shared, least)(F.col(text))))
     return result
 
 
