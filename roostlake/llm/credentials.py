@@ -13,15 +13,28 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ASSIGNED = r"""(?s)^[A-Za-z_]+["']?\x20*[:=]\x20*["']?"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
+#: What may part the lines of a key: white space, quotes and other signs, and line ends written as escapes.
+_BREAK = r"(?:\\[nr]|[^A-Za-z0-9+/=-]){1,12}+"
+#: A private key from its first line to its END line; without one, to the end of its base64 lines.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+               rf"|(?:{_BREAK}[A-Z][A-Za-z-]{{1,30}}+: [^\n\\]{{0,200}}+)*+(?:{_BREAK}[A-Za-z0-9+/]{{32,}}+={{0,2}}+)++"
+               rf"(?:{_BREAK}(?=[A-Za-z]*+(?:[0-9+/=]|[ \t\r]*+(?:\n|\z)))[A-Za-z0-9+/]++={{0,2}}+)?)?")
+#: All of a private key that is not its body: first and last line, headers and line ends.
+KEY_FRAME = r"-----(?:BEGIN|END) [A-Z ]*-----|[A-Z][A-Za-z-]+: [^\n\\]*|\\[nr]|[^A-Za-z0-9+/=]"
 #: High-recall patterns for other credentials: vendor tokens, signed web tokens, private keys.
 OTHER = (r"gh[oprsu]_[A-Za-z0-9]{20,}+|xox[abeoprs]-[A-Za-z0-9-]{10,}+|sk_live_[A-Za-z0-9]{16,}+|AIza[A-Za-z0-9_-]{30,}+"
-         r"|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+|-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----")
+         r"|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+|" + PRIVATE_KEY)
 KINDS = ["assign", "access", "hex"]
 
 
+def _is_key(span: Column) -> Column:
+    return span["value"].startswith("-----BEGIN ")
+
+
 def _secret(span: Column) -> Column:
-    """The credential within a match: what is assigned, or the whole match."""
-    return F.when(span["kind"] == "assign", F.regexp_replace(span["value"], ASSIGNED, "")).otherwise(span["value"])
+    """The credential within a match: what is assigned, the body of a private key, or the whole match."""
+    return (F.when(span["kind"] == "assign", F.regexp_replace(span["value"], ASSIGNED, ""))
+            .when(_is_key(span), F.regexp_replace(span["value"], KEY_FRAME, "")).otherwise(span["value"]))
 
 
 def credential_spans(text: Column) -> tuple[Column, Column]:
@@ -53,8 +66,9 @@ def find_credentials(docs: DataFrame, keep: list[str], text: str = "text", owner
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(_secret(s)).alias("hash")))
     rows = docs.select(*keep, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"), F.xxhash64(body).alias("text_key"),
                        strict.alias("_strict"), other.alias("_other"))
+    # A strict format may match a piece of a private key, but never all of it.
     rows = stage(rows.select(*keep, "_owner", "text_key", with_hash(F.col("_strict")).alias("strict"), with_hash(
-        F.filter("_other", lambda o: ~overlaps(o, F.col("_strict")))).alias("other")), "credentials")
+        F.filter("_other", lambda o: _is_key(o) | ~overlaps(o, F.col("_strict")))).alias("other")), "credentials")
 
     seen = rows.select("_owner", "text_key", F.explode(F.concat("strict", "other")).alias("span"))
     copies = (seen.select("span.hash", "_owner", "text_key").distinct()
