@@ -6,6 +6,7 @@ Everything here is a DataFrame expression, so texts never leave the JVM.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roostlake.llm.jaccard import BROADCAST_KEYS, SIMILAR, WORDS
 from roostlake.llm.spans import digest, find_spans, listing, overlaps
 from roostlake.session import stage
 
@@ -51,9 +52,11 @@ def find_credentials(docs: DataFrame, keep: list[str], text: str = "text", owner
 
     Candidates are hashed, and the corpus tells for each hash in how many distinct repositories
     (texts) and from how many distinct ``owner`` values it occurs.  A credential that ``widely`` or
-    more owners have is a copied example; one with fewer owners looks live.  Only hashes and
-    owners are shuffled, and they are made distinct in each task first, so one example that fills
-    a third of the corpus stays cheap.
+    more owners have, in as many different texts, is a copied example; any other looks live.  Exact
+    and near copies of a text count once, as they tell that the document was copied and not the
+    credential.  A text that is nothing but the credential counts once for each owner.  Hashes and
+    owners are made distinct in each task before they are shuffled, so one example that fills a
+    third of the corpus stays cheap.
 
     Returns the columns of ``keep`` with ``strict`` (spans of the strict formats, all kept),
     ``live`` (the strict spans and other candidates that look live) and ``text_key``, a hash of the
@@ -65,24 +68,63 @@ def find_credentials(docs: DataFrame, keep: list[str], text: str = "text", owner
     with_hash = lambda spans: F.transform(spans, lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(_secret(s)).alias("hash")))
     rows = docs.select(*keep, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"), F.xxhash64(body).alias("text_key"),
-                       strict.alias("_strict"), other.alias("_other"))
+                       F.length(F.btrim(body, F.lit(" \t\r\n"))).alias("_size"), strict.alias("_strict"), other.alias("_other"))
     # A strict format may match a piece of a private key, but never all of it.
-    rows = stage(rows.select(*keep, "_owner", "text_key", with_hash(F.col("_strict")).alias("strict"), with_hash(
+    rows = stage(rows.select(*keep, "_owner", "text_key", "_size", with_hash(F.col("_strict")).alias("strict"), with_hash(
         F.filter("_other", lambda o: _is_key(o) | ~overlaps(o, F.col("_strict")))).alias("other")), "credentials")
 
-    seen = rows.select("_owner", "text_key", F.explode(F.concat("strict", "other")).alias("span"))
-    copies = (seen.select("span.hash", "_owner", "text_key").distinct()
-              .groupBy("hash", "_owner").agg(F.count("*").alias("texts"))
-              .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("texts").alias("repositories")))
+    seen = rows.select("_owner", "text_key", "_size", F.explode(F.concat("strict", "other")).alias("span"))
+    alone = F.col("span.end") - F.col("span.start") >= F.col("_size")
+    held = seen.select("span.hash", "_owner", F.when(alone, F.xxhash64("_owner")).otherwise(F.col("text_key")).alias("repository")).distinct()
+    copies = stage(held.groupBy("hash").agg(F.count_distinct("_owner").alias("owners"), F.count_distinct("repository").alias("repositories")), "copies")
+    wide = copies.where((F.col("owners") >= widely) & (F.col("repositories") >= widely)).select("hash")
+    examples = _in_different_texts(docs.select(F.col(text).alias("text")), held.join(wide, "hash", "left_semi"), widely)
+    copies = copies.join(examples, "hash", "left_anti")
     # Texts with the same hash have the same spans, so each is judged once.
     live = (seen.select("text_key", "span").distinct()
-            .join(copies.where(F.col("owners") < widely).select("hash", "owners", "repositories"), F.col("span.hash") == F.col("hash"))
+            .join(copies, F.col("span.hash") == F.col("hash"))
             .groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("span.start", "span.end", "span.kind", "owners", "repositories"))).alias("live")))
     empty = F.lit([]).cast(dict(live.dtypes)["live"])
     return (rows.join(live, "text_key", "left")
             .select(*keep, "text_key", "strict", "other", F.coalesce("live", empty).alias("live")))
 
 
+def _shingles(text: Column) -> Column:
+    """The set of a text's word shingles, as hashes."""
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, F.lit(WORDS)))))
+
+    # As the element of an array, the words are split once and not again for each shingle.
+    return F.transform(F.array(F.split(F.lower(F.btrim(text, F.lit(" \t\r\n"))), r"\s+")), hashed)[0]
+
+
+def _in_different_texts(docs: DataFrame, held: DataFrame, least: int) -> DataFrame:
+    """Hashes that occur in at least ``least`` texts of which none is a near copy of another.
+
+    In each round, one text of each hash is put aside with all its near copies; a hash that still
+    has texts after ``least - 1`` rounds has enough.  So each text is compared with few others,
+    however many hold the same hash.
+    """
+    left = stage(held.select("hash", "repository").distinct(), "held")
+    keys = left.select("repository").distinct()
+    count = keys.count()
+    if not count:
+        return left.select("hash")
+    keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+    texts = docs.withColumn("repository", F.xxhash64("text")).join(keys, "repository", "left_semi").dropDuplicates(["repository"])
+    sets = stage(texts.select("repository", _shingles(F.col("text")).alias("shingles")), "shingles")
+    for _ in range(least - 1):
+        pairs = stage(left.join(left.groupBy("hash").agg(F.min("repository").alias("leader")), "hash").where("repository != leader"), "pairs")
+        leaders = sets.select(F.col("repository").alias("leader"), F.col("shingles").alias("others"))
+        shared = F.size(F.array_intersect("shingles", "others"))
+        near = (pairs.select("repository", "leader").distinct().join(sets, "repository")
+                .join(leaders.join(pairs.select("leader").distinct(), "leader", "left_semi"), "leader")
+                .where(100 * shared >= SIMILAR * (F.size("shingles") + F.size("others") - shared)).select("repository", "leader"))
+        left = stage(pairs.join(near, ["repository", "leader"], "left_anti").select("hash", "repository"), "apart")
+    return left.select("hash").distinct()
+
+
 def credential_summary(found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """One row per document: counts, a digest of the strict spans, all spans, and how many look live."""
     count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long")
