@@ -9,6 +9,7 @@ the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/roostlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Where the tables that this process has staged lie.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
@@ -65,4 +70,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     location = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    staged = spark.read.schema(df.schema).parquet(location)
+    _STAGED[staged] = location
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned, once nothing reads them any more.
+
+    Takes those very frames; any other frame, also one derived from them, is left alone.
+    """
+    for table in staged:
+        location = _STAGED.pop(table, None)
+        if location:
+            context = table.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
