@@ -8,15 +8,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roostlake.llm import benchmarks, credentials, neighbours, personal, quality, toxicity, urls
+from roostlake.llm import benchmarks, credentials, licences, neighbours, personal, quality, toxicity, urls
+from roostlake.llm.clustering import cluster_vectors
 from roostlake.llm.jaccard import similar_texts
 from roostlake.llm.pieces import PieceCodec, with_token_counts
+from roostlake.llm.resampling import resample
 from roostlake.sources.tables import table_path
 
 #: Hosts and paths that are always let in or kept out; the longest that fits wins.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Longest text that a training batch takes, in tokens.
 TOKEN_LIMIT = 4096
+#: Share of a licence notice that a text must hold to carry its label.
+NOTICE_SHARE = 0.8
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +100,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_texts(table(spark, folder, "documents")).drop("text_key", "group_key")
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes.
+
+    ``base_labels`` come from the four names that most texts use; ``labels`` adds other names and
+    notices that are quoted nearly whole.  ``score`` is the share of the best covered name or notice.
+    """
+    docs = licences.with_licences(table(spark, folder, "documents").select("doc_id", "text"))
+    usual = F.filter("licences.names", lambda n: n["label"].isin(*licences.NAMES.values()))
+    found = docs.select("doc_id", "licences", usual.alias("usual"))
+    labels = lambda hits: F.transform(hits, lambda h: h["label"])
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    quoted = F.filter("licences.notices", lambda n: n["share"] >= NOTICE_SHARE)
+    starts = F.transform("usual", lambda n: n["start"])
+    shares = F.transform("licences.notices", lambda n: n["share"])
+    return found.select(
+        "doc_id", F.col("licences.words").alias("n_words"), F.size("usual").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), listed(labels("usual")).alias("base_labels"),
+        listed(F.concat(labels("licences.names"), labels(quoted))).alias("labels"),
+        F.when(F.size("licences.names") > 0, 1.0).otherwise(F.coalesce(F.array_max(shares), F.lit(0.0))).alias("score"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they read like the benchmark's texts."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all vectors."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
