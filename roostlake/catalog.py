@@ -21,6 +21,7 @@ from roostlake.operators import mold
 from roostlake.operators import readings as rd
 from roostlake.operators import sensors as sen
 from roostlake.operators import ventilation as vent
+from roostlake.operators.detection import detect_in_pictures, picture_boxes
 from roostlake.operators.pictures import frame_files, frozen_cameras
 from roostlake.operators.scenarios import scenario_replay
 from roostlake.sources import payloads as pay
@@ -248,6 +249,17 @@ def hanging_cameras(spark: SparkSession, folder: str) -> DataFrame:
     return frozen_cameras(picture_files(spark, folder))
 
 
+def boxes_in_pictures(spark: SparkSession, folder: str) -> DataFrame:
+    """Hens and eggs found in the landed pictures, one row per box."""
+    return picture_boxes(detect_in_pictures(picture_files(spark, folder))).drop("byte_size")
+
+
+def picture_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of the hens and eggs that each camera's pictures show, from a fresh log."""
+    log = scratch_path(spark, "picture-counts")
+    return jobs.picture_count_job(spark, load(spark, folder, "camera_images"), log, f"{log}-damaged")
+
+
 def counts_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return exported_counts(load(spark, folder, "count_exports"))
 
@@ -372,6 +384,14 @@ def appended_reading_log(spark: SparkSession, folder: str) -> DataFrame:
                          "humidity_status", "feeder_status", "waterer_status", "date")
 
 
+def exchanged_log(spark: SparkSession, folder: str, format: str = "csv", options: dict[str, str] | None = None) -> DataFrame:
+    """The reading log, written in another format and read back: what a user of that format gets."""
+    location = scratch_path(spark, "exchange")
+    rows = reading_log(spark, folder)
+    logs.append_log(rows, location, rows.schema, format=format, options=options)
+    return logs.read_table(spark, location, rows.schema, format, options).drop("date")
+
+
 def ingested_readings(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sensor_ingest(spark, load(spark, folder, "sensor_lines"), scratch_path(spark, "reading-log"))
 

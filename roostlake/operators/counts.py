@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roostlake.functions.scans import previous_row
 from roostlake.params import CrowdingParams
 
 
+def readable() -> Column:
+    """Whether a frame is a ``.jpg`` picture that could be opened."""
+    return F.lower("file_name").endswith(".jpg") & (F.col("width") > 0) & (F.col("height") > 0)
+
+
 def scan_frames(frames: DataFrame) -> DataFrame:
     """Readable ``.jpg`` frames with their position per site in file-name order.
 
     A site lands about one frame a minute, so its window grows with the time span only.
     """
-    kept = frames.filter(F.lower(F.col("file_name")).endswith(".jpg")
-                         & (F.col("width") > 0) & (F.col("height") > 0))
+    kept = frames.filter(readable())
     by_name = Window.partitionBy("site_id").orderBy("file_name", "frame_id")
     return kept.select("frame_id", "site_id", "ts", "file_name", "width", "height",
                        F.row_number().over(by_name).cast("long").alias("rank"))
 
 
+def box_counts(boxes: DataFrame) -> DataFrame:
+    """Chicken and egg boxes of each frame that has any box; every row counts."""
+    return boxes.groupBy("frame_id").agg(F.count_if(F.col("label") == "chicken").alias("chickens"),
+                                         F.count_if(F.col("label") == "egg").alias("eggs"))
+
+
+def with_counts(frames: DataFrame, counted: DataFrame) -> DataFrame:
+    """Frames with their ``box_counts``; without any box, both are 0."""
+    return frames.select("frame_id", "site_id", "ts").join(counted, "frame_id", "left").select(
+        "frame_id", "site_id", "ts", *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("chickens", "eggs")])
+
+
 def count_detections(frames: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Chickens and eggs per readable frame; every box row counts, no boxes gives 0."""
-    per_frame = boxes.groupBy("frame_id").agg(
-        F.count_if(F.col("label") == "chicken").alias("__ch"),
-        F.count_if(F.col("label") == "egg").alias("__eg"))
-    return frames.select("frame_id", "site_id", "ts").join(per_frame, "frame_id", "left").select(
-        "frame_id", "site_id", "ts",
-        F.coalesce("__ch", F.lit(0)).cast("int").alias("chickens"),
-        F.coalesce("__eg", F.lit(0)).cast("int").alias("eggs"))
+    """Chickens and eggs per readable frame."""
+    return with_counts(frames, box_counts(boxes))
 
 
 def gate_counts(counts: DataFrame, first_hour: int = 7, last_hour: int = 19) -> DataFrame:
@@ -38,36 +48,25 @@ def gate_counts(counts: DataFrame, first_hour: int = 7, last_hour: int = 19) ->
     return counts.filter((h >= first_hour) & (h < last_hour) & (F.col("chickens") >= 1))
 
 
-def _changes(df: DataFrame, order: list[str], a: str, b: str, seeds: DataFrame | None) -> DataFrame:
+def _changes(df: DataFrame, order: list[str], a: str, b: str) -> DataFrame:
     """Rows whose (a, b) pair differs from the previous row's (NULL-safe), first rows kept."""
-    df = df.withColumn("__chunk", F.to_date("ts"))
-    df = previous_row(df, ["site_id"], "__chunk", order, "__prev", [a, b])
-    if seeds is not None:
-        seed = seeds.select("site_id", F.struct(F.col(a), F.col(b)).alias("__seed"))
-        df = df.join(seed, "site_id", "left")
-        prev = F.coalesce(F.col("__prev"), F.col("__seed"))
-    else:
-        prev = F.col("__prev")
-    same = F.col(a).eqNullSafe(prev[a]) & F.col(b).eqNullSafe(prev[b])
-    return df.filter(prev.isNull() | ~same)
+    df = previous_row(df.withColumn("__chunk", F.to_date("ts")), ["site_id"], "__chunk", order, "__prev", [a, b])
+    same = F.col(a).eqNullSafe(F.col("__prev")[a]) & F.col(b).eqNullSafe(F.col("__prev")[b])
+    return df.filter(F.col("__prev").isNull() | ~same)
 
 
 def count_changes(cv_counts: DataFrame) -> DataFrame:
     """Repair a stored count log to change-only form (A -> B -> A keeps all three)."""
     base = cv_counts.filter(F.col("ts").isNotNull())
-    return _changes(base, ["ts", "id"], "number_of_chickens", "egg_count", None).select(
+    return _changes(base, ["ts", "id"], "number_of_chickens", "egg_count").select(
         "id", "site_id", "ts", "number_of_chickens", "egg_count")
 
 
-def count_change_log(gated: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Change-only log from gated frame counts, stamped with the frame's time.
-
-    ``seeds`` (site_id, number_of_chickens, egg_count) is the last pair already
-    logged per site; a site's first new row is compared with it.
-    """
+def count_change_log(gated: DataFrame) -> DataFrame:
+    """Change-only log of all gated frame counts, stamped with the frame's time."""
     base = gated.select("site_id", "ts", "frame_id", F.col("chickens").alias("number_of_chickens"),
                         F.col("eggs").alias("egg_count"))
-    return _changes(base, ["ts", "frame_id"], "number_of_chickens", "egg_count", seeds).select(
+    return _changes(base, ["ts", "frame_id"], "number_of_chickens", "egg_count").select(
         "site_id", "ts", "frame_id", "number_of_chickens", "egg_count")
 
 

@@ -7,10 +7,11 @@ Locations are arguments; nothing here names a folder of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from roostlake.functions import climate
 from roostlake.functions.numeric import round_exact, window_start
@@ -21,12 +22,15 @@ from roostlake.operators import devices as dev
 from roostlake.operators import mold as mold_ops
 from roostlake.operators import sensors as sen
 from roostlake.operators import ventilation as vent
+from roostlake.operators.detection import PixelDetector, colour_regions, detect_in_pictures
+from roostlake.operators.pictures import named_pictures
 from roostlake.params import ControlCycleParams, CrowdingParams, MoldParams, SensorParams
+from roostlake.plans.change_log import log_changes, not_logged, standing_changes
 from roostlake.sources import logs
 from roostlake.sources import payloads as pay
 from roostlake.sources import sensor_lines as sl
 from roostlake.sources.tables import ddl_schema
-from roostlake.session import stage
+from roostlake.session import discard, stage
 
 
 def _latest(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
@@ -202,11 +206,9 @@ QUARANTINE_SCHEMA = ddl_schema("line_id long, site_id long, ingest_ts timestamp_
 def quarantine_lines(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
     """Add the lines that the parser rejects to the table at ``location``, each once; returns the table."""
     rejected = sl.sensor_line_quarantine(lines)
-    try:
-        known = spark.read.schema(QUARANTINE_SCHEMA).parquet(location)
+    known = logs.read_table(spark, location, QUARANTINE_SCHEMA, dated=False)
+    if known is not None:
         rejected = stage(rejected.join(known.select("site_id", "line_id"), ["site_id", "line_id"], "left_anti"), "rejected")
-    except AnalysisException:
-        pass  # The first run makes the table.
     rejected.select(*QUARANTINE_SCHEMA.names).write.mode("append").parquet(location)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(location)
 
@@ -275,23 +277,56 @@ def ventilation_only_cycle(spark: SparkSession, readings: DataFrame, counts: Dat
 
 # --- Counts -------------------------------------------------------------------------
 
+DAMAGED_SCHEMA = ddl_schema("image_id long, site_id long, camera string, ts timestamp_ntz, path string, landed_at timestamp_ntz")
+
+
+def frame_changes(spark: SparkSession, count_log: str) -> DataFrame:
+    """The count log as it stands."""
+    return standing_changes(spark, count_log).select("site_id", "ts", F.col("id").alias("frame_id"), "number_of_chickens", "egg_count")
+
+
+def log_frame_counts(spark: SparkSession, counted: DataFrame, count_log: str) -> DataFrame:
+    """Add the counts of frames (``count_detections`` output) to a change-only log; returns it as it stands."""
+    rows = cnt.gate_counts(counted).select(
+        "site_id", F.lit("").alias("camera"), "ts", F.col("frame_id").alias("id"), F.col("frame_id").cast("string").alias("item"),
+        F.col("chickens").alias("number_of_chickens"), F.col("eggs").alias("egg_count"), F.lit(True).alias("counted"))
+    log_changes(spark, rows, count_log)
+    return frame_changes(spark, count_log)
+
+
 def count_change_job(spark: SparkSession, frames: DataFrame, boxes: DataFrame, count_log: str) -> DataFrame:
-    """Append count changes of frames after the log's last row, resuming from its last pair.
+    """Count the birds and eggs of frames and log each change; returns the log as it stands.
 
-    Returns the log's content after the write.
+    ``frames`` may hold any frames, also late ones and ones known from an earlier run.  Whatever
+    the order and the number of runs, the log ends up as if all had come in one.
     """
-    stored = logs.read_table(spark, count_log, logs.COUNT_LOG_SCHEMA)
-    gated = cnt.gate_counts(cnt.count_detections(cnt.scan_frames(frames), boxes))
-    seeds = None
-    if stored is not None:
-        seeds = _latest(stored, "site_id", ["ts", "frame_id"],
-                        ["ts", "frame_id", "number_of_chickens", "egg_count"])
-        gated = (gated.join(seeds.select("site_id", F.struct("ts", "frame_id").alias("__last")), "site_id", "left")
-                 .filter(F.col("__last").isNull() | (F.struct("ts", "frame_id") > F.col("__last")))
-                 .drop("__last"))
-    changes = cnt.count_change_log(gated, seeds)
-    logs.append_log(changes, count_log, logs.COUNT_LOG_SCHEMA)
-    return logs.read_table(spark, count_log, logs.COUNT_LOG_SCHEMA)
+    return log_frame_counts(spark, cnt.count_detections(cnt.scan_frames(frames), boxes), count_log)
+
+
+def picture_count_job(spark: SparkSession, images: DataFrame, count_log: str, damaged: str | None = None,
+                      detector_factory: Callable[[], PixelDetector] = colour_regions) -> DataFrame:
+    """Count hens and eggs in the pictures themselves and log each change per camera; returns the log as it stands.
+
+    ``images`` are landed picture files, in any order and also ones known from an earlier run.  A
+    file that lands again replaces its earlier copy.  With ``damaged``, pictures that cannot be read are
+    added to the table there, each once.
+    """
+    pictures = named_pictures(images).select("image_id", "site_id", "camera", "ts", "path", "landed_at", "content")
+    found = stage(detect_in_pictures(not_logged(spark, pictures, count_log, "image_id"), detector_factory), "pictures")
+    if damaged:
+        bad = found.where("boxes IS NULL").select(*DAMAGED_SCHEMA.names)
+        listed = logs.read_table(spark, damaged, DAMAGED_SCHEMA, dated=False)
+        if listed is not None:
+            bad = stage(bad.join(listed.select("image_id"), "image_id", "left_anti"), "damaged")
+        bad.write.mode("append").parquet(damaged)
+    number = lambda label: F.size(F.filter("boxes", lambda box: box["label"] == label))
+    counts = found.select(
+        "site_id", "camera", "ts", F.col("image_id").alias("id"), F.col("path").alias("item"), "landed_at",
+        number("chicken").alias("number_of_chickens"), number("egg").alias("egg_count"))
+    log_changes(spark, counts.withColumn("counted", F.coalesce(
+        F.hour("ts").between(7, 18) & (F.col("number_of_chickens") > 0), F.lit(False))), count_log)
+    discard(found)
+    return standing_changes(spark, count_log).withColumnRenamed("id", "image_id")
 
 
 # --- Crowding -----------------------------------------------------------------------

@@ -34,50 +34,38 @@ def _newest(df: DataFrame, order: list[str]) -> DataFrame:
 # --- Counts -------------------------------------------------------------------------
 
 PENDING = ddl_schema("frame_id long, chickens long, eggs long")
-LAST_PAIR = ddl_schema("site_id long, ts timestamp_ntz, frame_id long, number_of_chickens int, egg_count int")
 
 
 def count_change_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
                         available_now: bool = True) -> DataFrame:
     """Change-only count log over camera_frames and frame_boxes arriving as files.
 
-    Boxes arrive with or before their frame.  Box counts of frames not seen yet
-    wait in a pending table; the last logged pair per site is carried, so the
-    first row after a restart compares with the last pair written before it.
-    Returns the whole log written so far.
+    Boxes arrive with or before their frame.  Box counts of frames not seen yet wait in a pending
+    table.  Every micro-batch goes through the log of the counting job, so frames may
+    arrive in any order, and a batch that is run again changes nothing.  Returns the log as it stands.
     """
     frames = read_stream(spark, folder, "camera_frames", max_files).select(
         F.lit("f").alias("kind"), "frame_id", "site_id", "ts", "file_name", "width", "height")
     boxes = read_stream(spark, folder, "frame_boxes", max_files).select(
         F.lit("b").alias("kind"), "frame_id", "label")
     tables = BatchTables(spark, out_dir)
+    log = f"{out_dir}/log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         frames_b = batch.filter(F.col("kind") == "f")
-        boxes_b = (batch.filter(F.col("kind") == "b").groupBy("frame_id")
-                   .agg(F.count_if(F.col("label") == "chicken").alias("chickens"),
-                        F.count_if(F.col("label") == "egg").alias("eggs")))
+        boxes_b = cnt.box_counts(batch.filter(F.col("kind") == "b"))
         pending = tables.read_latest("pending", PENDING, batch_id)
         if pending is not None:
             boxes_b = boxes_b.unionByName(pending).groupBy("frame_id").agg(
                 F.sum("chickens").alias("chickens"), F.sum("eggs").alias("eggs"))
-        readable = frames_b.filter(F.lower("file_name").endswith(".jpg") & (F.col("width") > 0)
-                                   & (F.col("height") > 0))
-        counted = readable.join(boxes_b, "frame_id", "left").select(
-            "frame_id", "site_id", "ts", F.coalesce("chickens", F.lit(0)).cast("int").alias("chickens"),
-            F.coalesce("eggs", F.lit(0)).cast("int").alias("eggs"))
-        last = tables.read_latest("last_pair", LAST_PAIR, batch_id)
-        changes = cnt.count_change_log(cnt.gate_counts(counted), last).cache()
-        tables.write(changes, "log", batch_id)
-        new_last = changes if last is None else changes.unionByName(last)
-        tables.write(_newest(new_last, ["ts", "frame_id"]), "last_pair", batch_id)
+        jobs.log_frame_counts(spark, cnt.with_counts(frames_b.filter(cnt.readable()), boxes_b), log)
         tables.write(boxes_b.join(frames_b.select("frame_id"), "frame_id", "left_anti"), "pending", batch_id)
-        changes.unpersist()
+        batch.unpersist()
 
     u = frames.unionByName(boxes, allowMissingColumns=True)
     run_to_completion(u, handle, f"{out_dir}/_checkpoint", available_now)
-    out = tables.read_all("log", LAST_PAIR)
-    return out.drop("batch") if out is not None else spark.createDataFrame([], LAST_PAIR)
+    return jobs.frame_changes(spark, log)
 
 
 # --- Sensor ingest ------------------------------------------------------------------

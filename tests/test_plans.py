@@ -9,12 +9,12 @@ from conftest import data_dir
 
 # Whole jobs and streams write tables when called; their plans are checked through the reports.
 WRITES = {"appended_reading_log", "ingested_readings", "snapshot_cycle", "count_log", "crowding",
-          "device_job", "quarantined_lines", "reports", "ventilation_only", "count_stream", "ingest_stream", "snapshot_stream", "command_stream"}
+          "device_job", "exchanged_log", "picture_counts", "quarantined_lines", "reports", "ventilation_only", "count_stream", "ingest_stream", "snapshot_stream", "command_stream"}
 # Reports built on a per-site ordered recurrence (gas fallbacks, mold index, fan rate).
 RECURRENCES = {"gases", "mold_index_table", "mold_summary_table", "mold_assessment_table", "fan_rates",
                "snapshots", "ventilation_days", "seeds", "warmer_histories"}
 # Reports that read a file format in Python.
-FILES = {"counts_from_files"}
+FILES = {"counts_from_files", "boxes_in_pictures"}
 REPORTS = sorted(name for name, fn in vars(catalog).items()
                  if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == catalog.__name__
                  and name not in WRITES)
