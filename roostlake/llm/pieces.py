@@ -8,13 +8,14 @@ every run of spaces, and the parts ("pre-tokens") never share a piece.
 
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from math import log
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,13 @@ SPACE = "▁"
 #: Entries that each half of a worker's cache may hold, and the longest pre-token it keeps.
 CACHE_ENTRIES, CACHE_CHARS = 150_000, 40
 
+#: Characters of text that are encoded together, and ranks over which pieces are about equally frequent.
+BLOCK_CHARS, FLAT_RANKS = 1 << 20, 100
+#: Words that are encoded side by side; their tables fit a processor's cache.
+SIDE_BY_SIDE = 2048
+
 _PRE_TOKEN = re.compile(" +[^ ]*")
-_RUN = regex.compile(r" *\p{L}+| *\p{Nd}| *[^\p{L}\p{Nd}]+")
+_RUN_START = re.compile("[^ ] ")
 
 
 def _pre_tokens(text: str) -> list[str]:
@@ -136,8 +142,10 @@ def with_token_counts(docs: DataFrame, model_path: str, text: str = "text", out:
 class PieceEncoder:
     """The most probable pieces of a text, found with a bounded window.
 
-    The score of a segmentation is the sum of its pieces' scores in the vocabulary.  A character
-    that no piece starts with or covers is worth ten less than the worst piece and becomes its
+    The score of a segmentation is the sum of its pieces' log-probabilities.  The vocabulary only
+    gives the order in which pieces were merged, which is about the order of how frequent they are,
+    so a piece's probability is taken to fall with its rank (by the law of Zipf and Mandelbrot).  A
+    character that no piece starts with or covers is worth ten less than the rarest piece and becomes its
     UTF-8 bytes.  Of equal segmentations, the one whose last differing piece is longer wins.
     """
 
@@ -146,10 +154,10 @@ class PieceEncoder:
         ids = range(len(processor))
         plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i)
                                         or processor.is_unknown(i) or processor.is_unused(i))]
-        scores = {i: processor.get_score(i) for i in plain}
-        self.unknown = min(score for score in scores.values() if score > -1e8) - 10
-        # Pieces of spaces only have no real score; they count as little as an unknown character.
-        self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (max(score, self.unknown), i) for i, score in scores.items()}
+        # Pieces of spaces only have no rank; they count like the last one.
+        ranks = {i: min(-processor.get_score(i), len(processor)) for i in plain}
+        self.pieces = {processor.id_to_piece(i).replace(SPACE, " "): (-log(FLAT_RANKS + rank), i) for i, rank in ranks.items()}
+        self.unknown = min(score for score, _ in self.pieces.values()) - 10
         self.longest = max(map(len, self.pieces))
         # Finds all pieces in a text in one pass, for each end the longest first.
         self.found = ahocorasick.Automaton()
@@ -228,20 +236,176 @@ class PieceEncoder:
         return b"".join(map(self.surface.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-@lru_cache(maxsize=2)
-def _encoder(shared) -> tuple[PieceEncoder, _WorkerCache]:
-    """The encoder, and the ids of pre-tokens as the bytes of an int array.
+class _PieceTable:
+    """Pieces as a prefix tree in a hash table, so that many characters can be followed at once."""
+
+    SLOTS = 1 << 19
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]):
+        nodes: dict[tuple[int, int], int] = {}
+        self.scores, self.ids = [0.0], [-1]
+        for piece, (score, i) in pieces.items():
+            node = 0
+            for code in map(ord, piece):
+                node = nodes.setdefault((node, code), len(nodes) + 1)
+            self.scores += [0.0] * (len(nodes) + 1 - len(self.scores))
+            self.ids += [-1] * (len(nodes) + 1 - len(self.ids))
+            self.scores[node], self.ids[node] = score, i
+        self.scores, self.ids = np.array(self.scores), np.array(self.ids, np.int32)
+        keys = np.array([node << 21 | code for node, code in nodes], np.int64)
+        children = np.fromiter(nodes.values(), np.int32)
+        self.keys, self.children = np.full(self.SLOTS, -1), np.zeros(self.SLOTS, np.int32)
+        self.steps, slots = 0, self._slots(keys)
+        while len(keys):
+            self.steps += 1
+            free = self.keys[slots] < 0
+            taken, first = np.unique(slots[free], return_index=True)
+            self.keys[taken], self.children[taken] = keys[free][first], children[free][first]
+            left = self.keys[slots] != keys
+            keys, children, slots = keys[left], children[left], (slots[left] + 1) % self.SLOTS
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64)
+
+    def follow(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The child of each node for a character; 0 if there is none."""
+        keys = nodes.astype(np.int64) << 21 | codes
+        slots = self._slots(keys)
+        found = np.where(self.keys[slots] == keys, self.children[slots], 0)
+        open_ = np.flatnonzero((found == 0) & (self.keys[slots] >= 0))
+        for step in range(1, self.steps):
+            if not len(open_):
+                break
+            at = (slots[open_] + step) % self.SLOTS
+            hit = self.keys[at] == keys[open_]
+            found[open_[hit]] = self.children[at[hit]]
+            open_ = open_[~hit & (self.keys[at] >= 0)]
+        return found
+
+
+class WordEncoder:
+    """The same segmentation as ``PieceEncoder``, for many short words side by side.
 
-    All paths also meet where no piece holds both neighbours: between a letter and a sign, and
-    around each digit.  If the vocabulary is like that, new pre-tokens are put together from
-    their runs of letters and of signs and their digits, of which there are fewer.
+    All words advance together: first every character is followed down the pieces, then every
+    boundary takes the best way to it.  Words with other characters than the vocabulary's, and long ones, are encoded one by one.
     """
+
+    def __init__(self, encoder: PieceEncoder):
+        self.encoder, self.table = encoder, _PieceTable(encoder.pieces)
+        self.byte_ids = np.array(encoder.byte_ids, np.int32)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as the bytes of an int array."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        order = order[(sizes[order] <= CACHE_CHARS) & (sizes[order] > 0)].tolist()
+        found: list[bytes | None] = [None] * len(words)
+        for at in range(0, len(order), SIDE_BY_SIDE):
+            rows = order[at:at + SIDE_BY_SIDE]
+            ids, ends = self._side_by_side([words[row] for row in rows])
+            packed, start = ids.tobytes(), 0
+            whole = np.minimum.reduceat(ids, np.append(0, ends[:-1])) >= 0
+            for row, end, known in zip(rows, (4 * ends).tolist(), whole.tolist()):
+                if known:
+                    found[row] = packed[start:end]
+                start = end
+        return [array("i", self.encoder.encode(word)).tobytes() if done is None else done for word, done in zip(words, found)]
+
+    def _side_by_side(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, longest word first, and where each word's end; -1 for a character that takes several ids."""
+        sizes = np.fromiter(map(len, words), np.int64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        ends = np.repeat(begins + sizes, sizes)
+        # For every length, the piece of that length that begins at each character.
+        longest = min(self.encoder.longest, int(sizes[0]))
+        scores, pieces = np.full((longest + 1, len(codes)), -np.inf), np.full((longest + 1, len(codes)), -1, np.int32)
+        at, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int32)
+        for length in range(1, longest + 1):
+            inside = at + length <= ends[at]
+            at, nodes = at[inside], nodes[inside]
+            nodes = self.table.follow(nodes, codes[at + length - 1])
+            at, nodes = at[nodes > 0], nodes[nodes > 0]
+            whole = self.table.ids[nodes] >= 0
+            scores[length, at[whole]], pieces[length, at[whole]] = self.table.scores[nodes[whole]], self.table.ids[nodes[whole]]
+        # A character without a piece becomes bytes: one below 128, more than one elsewhere.
+        lone = np.flatnonzero(pieces[1] < 0)
+        scores[1, lone] = self.encoder.unknown
+        pieces[1, lone] = np.where(codes[lone] < 128, self.byte_ids[np.minimum(codes[lone], 127)], -1)
+        # Boundaries are numbered like the characters behind them, with one more for each word's end.
+        starts = begins + np.arange(len(words))
+        best, back = np.zeros(len(codes) + len(words)), np.zeros(len(codes) + len(words), np.int64)
+        for end in range(1, int(sizes[0]) + 1):
+            rows = int(np.searchsorted(-sizes, -end, "right"))
+            lengths = np.arange(min(end, longest), 0, -1)[:, None]
+            ways = best[starts[:rows] + (end - lengths)] + scores[lengths, begins[:rows] + (end - lengths)]
+            last = ways.argmax(0)
+            best[starts[:rows] + end], back[starts[:rows] + end] = ways[last, np.arange(rows)], lengths[last, 0]
+        steps, left, rows = [], sizes.copy(), np.arange(len(words))
+        while len(rows):
+            length = back[starts[rows] + left[rows]]
+            left[rows] -= length
+            steps.append((rows, pieces[length, begins[rows] + left[rows]]))
+            rows = rows[left[rows] > 0]
+        counts = np.bincount(np.concatenate([r for r, _ in steps]), minlength=len(words))
+        last = np.cumsum(counts)
+        ids = np.empty(int(last[-1]), np.int32)
+        for step, (rows, found) in enumerate(steps, 1):
+            ids[last[rows] - step] = found
+        return ids, last
+
+
+def _blocks(text: str) -> Iterator[str]:
+    """A text cut in front of runs of spaces, into blocks of about ``BLOCK_CHARS``; each lacks its first space."""
+    start = 0
+    while cut := _RUN_START.search(text, start + BLOCK_CHARS):
+        yield text[start:cut.end() - 1]
+        start = cut.end()
+    yield text[start:]
+
+
+@lru_cache(maxsize=2)
+def _encoder(shared) -> tuple[PieceEncoder, WordEncoder, dict[str, bytes]]:
+    """The encoders, and the ids of pre-tokens that this worker has met."""
     encoder = PieceEncoder(shared.value)
-    encode = lambda text: array("i", encoder.encode(text)).tobytes()
-    if any(len(_RUN.findall(piece.strip(" "))) > 1 for piece in encoder.pieces):
-        return encoder, _WorkerCache({}, lambda part: encode(" " + part))
-    runs = _WorkerCache({}, encode).__getitem__
-    return encoder, _WorkerCache({}, lambda part: b"".join(map(runs, _RUN.findall(" " + part))))
+    return encoder, WordEncoder(encoder), {}
+
+
+def _encoded(texts: Iterable[str | None], words: WordEncoder, known: dict[str, bytes]) -> Iterator[bytes | None]:
+    """The ids of each text.  Texts are taken together until they fill a block, and its new pre-tokens are encoded at once."""
+    def finish() -> Iterator[bytes | None]:
+        asked = set().union(*[parts for _, parts in held])
+        new = list(asked.difference(known))
+        if len(known) + len(new) > CACHE_ENTRIES:
+            # Most pre-tokens come only once; those asked for now include all frequent ones.
+            kept = {part: known[part] for part in asked.intersection(known)}
+            known.clear()
+            known.update(kept)
+        known.update(zip(new, words.encode([" " + part for part in new])))
+        for last, parts in held:
+            done.append(b"".join(map(known.__getitem__, parts)))
+            if last:
+                yield b"".join(done)
+                done.clear()
+        held.clear()
+
+    held: list[tuple[bool, list[str]]] = []
+    done: list[bytes] = []
+    size = 0
+    for text in texts:
+        if not text:
+            yield from finish()
+            yield None if text is None else b""
+            continue
+        left = len(text)
+        for block in _blocks(text):
+            left -= len(block) + 1
+            held.append((left < 0, _pre_tokens(block)))
+            size += len(block)
+            if size >= BLOCK_CHARS:
+                yield from finish()
+                size = 0
+    yield from finish()
 
 
 class PieceCodec:
@@ -254,16 +418,16 @@ class PieceCodec:
     def encode(self, text: Column) -> Column:
         """Ids of every whole text, as array<int>; null for null, empty for an empty text.
 
-        All paths meet in front of a run of spaces, so each pre-token is encoded by itself, and a
-        bounded cache in the Python worker keeps the ids of the short ones.
+        All paths meet in front of a run of spaces, so everything up to there is final and each
+        pre-token is encoded by itself; one that is longer than a window goes through
+        ``PieceEncoder.encode``.  A bounded cache in the Python worker keeps what it has met.
         """
         shared = self.shared
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            parts = _encoder(shared)[1].__getitem__
-            rows = [None if t is None else b"".join(map(parts, _pre_tokens(t))) if t else b""
-                    for t in texts.to_pylist()]
+            _, words, known = _encoder(shared)
+            rows = list(_encoded((t.as_py() for t in texts), words, known))
             ends = np.cumsum([0] + [len(r or b"") // 4 for r in rows], dtype=np.int64)
             missing = pa.array([r is None for r in rows] + [False])
             offsets = pa.array(ends.astype(np.int32), mask=missing.to_numpy(zero_copy_only=False))
