@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space removed around a text: ASCII blanks and the Unicode separators
@@ -16,15 +16,16 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(OUTER_SPACE))
 
 
-def json_document(text: Column) -> Column:
-    """The one JSON value that a trimmed text holds, as a variant; NULL for anything else.
+def with_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add the one JSON value that a trimmed text holds, as a variant; NULL for anything else.
 
-    The parser stops at the end of the first value and ignores what follows.  Wrapped into a list
-    with a zero behind it, a text with anything after its value no longer gives exactly two elements.
-    An object that repeats a key keeps the last value, as ordinary JSON readers do.
+    The parser stops at the end of the first value and ignores what follows.  So the text is put into a
+    list with its own hash behind it: only if the text is a single whole value does the hash come
+    second, and no text can close the list and name its hash itself.  An object that repeats
+    a key keeps the last value, as ordinary JSON readers do.  Each text is parsed once.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(",0]")))
-    end = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string"))
-    more = F.call_function("variant_get", wrapped, F.lit("$[2]"))
-    return F.when((end == "0") & more.isNull(), F.call_function("variant_get", wrapped, F.lit("$[0]")))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    part = lambda at, kind: F.call_function("try_variant_get", F.col(out), F.lit(at), F.lit(kind))
+    hashed = F.xxhash64(text)
+    wrapped = df.withColumn(out, F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(","), hashed.cast("string"), F.lit("]"))))
+    return wrapped.withColumn(out, F.when(part("$[1]", "long") == hashed, F.call_function("variant_get", F.col(out), F.lit("$[0]"))))

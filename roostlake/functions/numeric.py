@@ -27,10 +27,17 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 
 
-def decimal_text(col: Column) -> Column:
-    """True when a text holds only a finite decimal number (optionally signed, with exponent)."""
-    number = col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-    return number & F.when(number, F.abs(col.try_cast("double")) < float("inf")).otherwise(True)
+def decimal_number(text: Column) -> Column:
+    """The number that a text holds if it is nothing but a decimal number (optionally signed, with exponent), else NULL.
+
+    One that is too large for a double is infinite; ``finite`` drops it.
+    """
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+
+
+def finite(col: Column) -> Column:
+    """The value if it is finite, else NULL."""
+    return F.when(F.abs(col) < float("inf"), col)
 
 
 def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
@@ -41,8 +48,7 @@ def window_start(ts: Column, seconds: int, offset_windows: int = 0) -> Column:
     return F.timestamp_micros(start.cast("long")).cast("timestamp_ntz")
 
 
-_SCALE = 2.0 ** 80
-_SPLIT = 2.0 ** 40
+_SCALE, _STEP = 2.0 ** 80, 2.0 ** 34
 #: From here on, a value no longer fits the exact parts.
 _LARGE = 2.0 ** 22
 
@@ -50,17 +56,18 @@ _LARGE = 2.0 ** 22
 def exact_sum(col: Column) -> Column:
     """Aggregate: the correctly rounded sum of a double column (like ``math.fsum``).
 
-    Each value times 2**80 is an integer (for |x| >= 2**-28); it is split into
-    two parts that fit a long, the parts are summed as DECIMAL integers (exact,
-    so the result does not depend on row order or on how Spark merges partial
-    aggregates) and the total is rounded to a double once.  Values of 4 million and more, which no
-    sound sensor sends, are added as plain doubles.
+    Each value times 2**80 is an integer (for |x| >= 2**-28).  It is split into three parts of at
+    most 35 bits, whose sums fit a long for hundreds of millions of rows, so the result does not depend on row order
+    or on how Spark merges partial aggregates.  The total is put together and rounded to a double
+    once.  Values of 4 million and more, which no sound sensor sends, are added as plain doubles.
     """
     large = F.abs(col) >= F.lit(_LARGE)
-    scaled = F.when(large, 0.0).otherwise(col) * F.lit(_SCALE)
-    high = F.floor(scaled / F.lit(_SPLIT))
-    low = (scaled - high.cast("double") * F.lit(_SPLIT)).cast("long")
-    s_high = F.sum(high.cast("decimal(38,0)"))
-    s_low = F.sum(low.cast("decimal(38,0)"))
-    total = s_high * F.lit(int(_SPLIT)).cast("decimal(38,0)") + s_low
+    rest, parts = F.when(large, 0.0).otherwise(col) * F.lit(_SCALE), []
+    for unit in (_STEP ** 2, _STEP):
+        part = F.floor(rest / F.lit(unit))
+        rest = rest - part.cast("double") * F.lit(unit)
+        parts.append(part)
+    high, middle, low = (F.sum(part).cast("decimal(38,0)") for part in (*parts, rest.cast("long")))
+    step = F.lit(int(_STEP)).cast("decimal(38,0)")
+    total = (high * step + middle).cast("decimal(38,0)") * step + low
     return total.cast("double") / F.lit(_SCALE) + F.coalesce(F.sum(F.when(large, col)), F.lit(0.0))

@@ -2,19 +2,18 @@
 
 The order follows the station: parse -> twin fill -> coerce -> distance
 forward fill -> window means -> gas fallbacks -> round -> classify.  Every
-step is a Column expression over the whole table except the distance carry
-(a chunked ordered scan, see ``roostlake.functions.scans``) and the gas
-fallback chain (a per-site ordered scan over window aggregates).
+step is a Column expression over the whole table except the gas fallback
+chain (a per-site ordered scan over window aggregates).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roostlake.functions import climate
 from roostlake.functions import numeric
-from roostlake.functions.numeric import round_exact
+from roostlake.functions.numeric import round_exact, window_start
 from roostlake.functions.recurrence import scan_in_order
 from roostlake.functions.scans import carry_last
 from roostlake.params import SensorParams
@@ -84,99 +83,102 @@ def distance_fault_tags() -> Column:
                                    F.when(F.col("ultrasonic2_cm").isNull(), F.lit("ultrasonic2"))))
 
 
-def with_distance_fill(parsed: DataFrame, p: SensorParams = SensorParams(),
-                       chunk: str = "hour", seeds: DataFrame | None = None) -> DataFrame:
-    """Drop samples with a junk distance, then carry the last distance per site.
-
-    A NULL distance takes the nearest earlier non-null value of the same field
-    at the site (samples ordered by ts, line_id), else the seed (the site's
-    last distance from an earlier run), else ``distance_default_cm``; each fill
-    adds the tag ultrasonic1 or ultrasonic2 to ``distance_tags``.  The carry is
-    chunked by ``chunk`` ('hour' or 'day') so a busy site spreads over many
-    tasks.
-    """
-    kept = parsed.filter(~F.array_contains("junk", "ultrasonic1_cm")
-                         & ~F.array_contains("junk", "ultrasonic2_cm"))
-    kept = kept.withColumn("__chunk", F.date_trunc(chunk, "ts"))
-    carried = carry_last(kept, ["site_id"], "__chunk", ["ts", "line_id"], {
-        "__u1": F.col("ultrasonic1_cm"), "__u2": F.col("ultrasonic2_cm"),
-    })
-    if seeds is not None:
-        carried = carried.join(seeds.select("site_id", F.col("ultrasonic1_cm").alias("__s1"),
-                                            F.col("ultrasonic2_cm").alias("__s2")),
-                               "site_id", "left")
-    else:
-        carried = carried.withColumns({"__s1": F.lit(None).cast("double"),
-                                       "__s2": F.lit(None).cast("double")})
-    return carried.withColumns({
-        "ultrasonic1_cm": F.coalesce("__u1", "__s1", F.lit(p.distance_default_cm)),
-        "ultrasonic2_cm": F.coalesce("__u2", "__s2", F.lit(p.distance_default_cm)),
-        "distance_tags": distance_fault_tags(),
-    }).drop("__u1", "__u2", "__s1", "__s2", "__chunk")
+def with_known_distances(parsed: DataFrame) -> DataFrame:
+    """Samples without a junk distance; a distance that was NULL stays so."""
+    return parsed.filter(~F.arrays_overlap("junk", F.array(F.lit("ultrasonic1_cm"), F.lit("ultrasonic2_cm"))))
 
 
 def forward_fill_distances(parsed: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
-    return with_distance_fill(parsed, p).select(
-        "line_id", "site_id", "ts", "ultrasonic1_cm", "ultrasonic2_cm",
-        F.col("distance_tags").alias("tags"))
+    """Every sample with the last distances of its site carried forward, and the fault tags of those that were missing.
+
+    A NULL distance takes the nearest earlier value of the same field at the site (samples ordered
+    by ts, line_id), else ``distance_default_cm``.  The carry is chunked by hour, so a busy site
+    spreads over many tasks.
+    """
+    kept = with_known_distances(parsed).withColumn("__chunk", F.date_trunc("hour", "ts"))
+    carried = carry_last(kept, ["site_id"], "__chunk", ["ts", "line_id"], {
+        "__u1": F.col("ultrasonic1_cm"), "__u2": F.col("ultrasonic2_cm")})
+    return carried.select(
+        "line_id", "site_id", "ts",
+        F.coalesce("__u1", F.lit(p.distance_default_cm)).alias("ultrasonic1_cm"),
+        F.coalesce("__u2", F.lit(p.distance_default_cm)).alias("ultrasonic2_cm"), distance_fault_tags().alias("tags"))
 
 
 def gas_tags() -> Column:
     return F.array_compact(F.array(*[F.when(was_null(c), F.lit(tag)) for c, tag, _ in GASES]))
 
 
-def repaired_samples(parsed: DataFrame, p: SensorParams = SensorParams(),
-                     chunk: str = "hour", seeds: DataFrame | None = None) -> DataFrame:
-    """Samples ready for windowing: twin fill, defaults, distance carry and all fault tags.
+def repaired_samples(parsed: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
+    """Samples ready for windowing: twin fill, defaults and all fault tags.
 
     ``tags`` is the error array, then twin, distance and gas tags.  Gas values
     stay NULL where the sample was JSON null (``<gas>_null`` is true); junk gas
-    values take their fixed junk value.
+    values take their fixed junk value.  Missing distances stay NULL for ``window_aggregates``.
     """
-    df = with_coerced(with_twin_fill(parsed), p)
+    df = with_coerced(with_twin_fill(with_known_distances(parsed)), p)
     junk_values = {"h2s_ppm": p.h2s_junk, "co2_ppm": p.co2_junk, "nh3_ppm": p.nh3_junk}
     df = df.withColumns({
         **{f"{c}_null": was_null(c) for c, _, _ in GASES},
-        "gas_tags": gas_tags(),
+        "tags": F.concat("error", "twin_tags", distance_fault_tags(), gas_tags()),
     })
-    df = df.withColumns({c: F.when(F.col(f"{c}_null"), F.lit(None).cast("double"))
-                         .otherwise(F.coalesce(F.col(c), F.lit(junk_values[c]))) for c, _, _ in GASES})
-    df = with_distance_fill(df, p, chunk=chunk, seeds=seeds)
-    return df.withColumn("tags", F.concat("error", "twin_tags", "distance_tags", "gas_tags"))
+    return df.withColumns({c: F.when(F.col(f"{c}_null"), F.lit(None).cast("double"))
+                           .otherwise(F.coalesce(F.col(c), F.lit(junk_values[c]))) for c, _, _ in GASES})
 
 
 # --- Windows ------------------------------------------------------------------------
 
+# Distance field of a sample, and its mean and last value in a window.
+DISTANCES = [("ultrasonic1_cm", "feeder_cm", "last_feeder_cm"), ("ultrasonic2_cm", "drinker_cm", "last_drinker_cm")]
+
+
 def exact_sum(col: str) -> Column:
     return numeric.exact_sum(F.col(col))
 
 
-def window_aggregates(samples: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
+def window_aggregates(samples: DataFrame, p: SensorParams = SensorParams(), seeds: DataFrame | None = None) -> DataFrame:
     """One row per site and epoch-aligned window with every sum the later steps need.
 
     Pooled means follow the station's formula (sum(t1) + sum(t2)) / (2 n) with
     each field's sum exact, so rounding at decimal ties is reproducible.
+
+    A missing distance takes the site's last one.  Within a window that is found among its own
+    samples; only the samples before a window's first distance depend on earlier windows.  So their
+    number is kept, and the last distance is carried over the few window rows instead of the
+    samples.  ``seeds`` (site_id and the DISTANCES fields) are the last distances of an earlier run.
     """
-    w = F.window("ts", p.window)
-    agg = samples.groupBy("site_id", w.start.alias("window_start")).agg(
+    staged = samples.withColumn("window_start", window_start(F.col("ts"), p.window_seconds))
+    so_far = Window.partitionBy("site_id", "window_start").orderBy("ts", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+    filled = staged.withColumns({u: F.last(u, ignorenulls=True).over(so_far) for u, _, _ in DISTANCES})
+    order = F.struct("ts", "line_id")
+    agg = filled.groupBy("site_id", "window_start").agg(
         F.count(F.lit(1)).alias("samples"),
         F.max("ts").alias("ts"),
         F.max("line_id").alias("last_line_id"),
         (exact_sum("temperature1_c") + exact_sum("temperature2_c")).alias("t_sum"),
         (exact_sum("humidity1_pct") + exact_sum("humidity2_pct")).alias("h_sum"),
-        F.avg("ultrasonic1_cm").alias("feeder_cm"),
-        F.avg("ultrasonic2_cm").alias("drinker_cm"),
-        F.max_by("ultrasonic1_cm", F.struct("ts", "line_id")).alias("last_feeder_cm"),
-        F.max_by("ultrasonic2_cm", F.struct("ts", "line_id")).alias("last_drinker_cm"),
+        *[F.coalesce(F.sum(u), F.lit(0.0)).alias(f"__{mean}") for u, mean, _ in DISTANCES],
+        *[F.count_if(F.col(u).isNull()).alias(f"__{u}") for u, _, _ in DISTANCES],
+        *[F.max_by(u, order).alias(last) for u, _, last in DISTANCES],
         *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(f"{c}_known") for c, _, _ in GASES],
         *[F.count_if(F.col(f"{c}_null")).alias(f"{c}_nulls") for c, _, _ in GASES],
-        F.array_compact(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("__tags"),
+        # Few different lists occur in a window, however many samples it has.
+        F.collect_set(F.array_distinct("tags")).alias("__tags"),
     )
-    return agg.withColumns({
-        "temperature_c": round_exact(F.col("t_sum") / (F.lit(2.0) * F.col("samples")), 2),
-        "humidity_pct": round_exact(F.col("h_sum") / (F.lit(2.0) * F.col("samples")), 2),
-        "faults": F.when(F.size("__tags") > 0, F.array_join(F.array_sort("__tags"), ",")),
-    }).drop("__tags")
+    if seeds is not None:
+        agg = agg.join(seeds.select("site_id", *[F.col(u).alias(f"__seed_{u}") for u, _, _ in DISTANCES]), "site_id", "left")
+    before = Window.partitionBy("site_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {u: F.coalesce(F.last(last, ignorenulls=True).over(before), *([F.col(f"__seed_{u}")] if seeds is not None else []),
+                             F.lit(p.distance_default_cm)) for u, _, last in DISTANCES}
+    agg = agg.withColumns(carried).withColumn("__tags", F.array_compact(F.array_distinct(F.flatten("__tags"))))
+    n = F.col("samples")
+    return agg.select(
+        "site_id", "window_start", "samples", "ts", "last_line_id",
+        round_exact(F.col("t_sum") / (2.0 * n), 2).alias("temperature_c"),
+        round_exact(F.col("h_sum") / (2.0 * n), 2).alias("humidity_pct"),
+        *[((F.col(f"__{mean}") + F.col(f"__{u}") * F.col(u)) / n).alias(mean) for u, mean, _ in DISTANCES],
+        *[F.coalesce(last, u).alias(last) for u, _, last in DISTANCES],
+        *[f"{c}_known" for c, _, _ in GASES], *[f"{c}_nulls" for c, _, _ in GASES],
+        F.when(F.size("__tags") > 0, F.array_join(F.array_sort("__tags"), ",")).alias("faults"))
 
 
 def window_readings(samples_agg: DataFrame) -> DataFrame:

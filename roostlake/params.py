@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 @dataclass(frozen=True)
 class SensorParams:
     """Sample repair and five-minute windowing."""
-    window: str = "5 minutes"
     window_seconds: int = 300
     # Defaults when no usable value remains after the twin fill.
     temperature_default: float = 22.0

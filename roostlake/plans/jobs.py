@@ -109,7 +109,7 @@ def readings_from_parsed(parsed: DataFrame, p: SensorParams = SensorParams(),
     Also keeps window_start and the station's state after each window (STATE),
     so a later run can resume from any window.
     """
-    agg = sen.window_aggregates(sen.repaired_samples(parsed, p, seeds=distance_seeds), p)
+    agg = sen.window_aggregates(sen.repaired_samples(parsed, p), p, seeds=distance_seeds)
     chain = station_windows(agg, p, seeds=chain_seeds)
     # A window's id is its newest line's id: unique, and stable across reruns.
     w = chain.withColumnRenamed("last_line_id", "id")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roostlake.functions.json import json_document, trimmed
-from roostlake.functions.numeric import decimal_text
+from roostlake.functions.json import trimmed, with_json
+from roostlake.functions.numeric import decimal_number, finite
 
 _ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
@@ -20,10 +20,10 @@ def _get(doc: Column, path: str, type_name: str = "string") -> Column:
     return F.call_function("try_variant_get", doc, F.lit(path), F.lit(type_name))
 
 
-def _object(body: Column) -> Column:
-    """The parsed body when it is a JSON object, else NULL."""
-    text = trimmed(body)
-    return F.when(text.startswith("{"), json_document(text))
+def _with_object(payloads: DataFrame) -> DataFrame:
+    """Adds ``__doc``, the parsed body when it is a JSON object, else NULL."""
+    text = trimmed(F.col("body"))
+    return with_json(payloads.withColumn("__body", F.when(text.startswith("{"), text)), F.col("__body"), "__doc")
 
 
 def parse_weather(payloads: DataFrame, fallback_t: float = 10.0, fallback_rh: float = 0.65) -> DataFrame:
@@ -33,15 +33,14 @@ def parse_weather(payloads: DataFrame, fallback_t: float = 10.0, fallback_rh: fl
     ``current.relative_humidity_2m`` are numbers or decimal strings; otherwise
     both take the fallback and ``fallback`` is true.  One row per input row.
     """
-    doc = payloads.withColumn("__doc", _object(F.col("body")))
-    t_txt = _get(F.col("__doc"), "$.current.temperature_2m")
-    rh_txt = _get(F.col("__doc"), "$.current.relative_humidity_2m")
+    value = lambda key: finite(decimal_number(_get(F.col("__doc"), f"$.current.{key}")))
+    doc = _with_object(payloads).withColumns({"__t": value("temperature_2m"), "__rh": value("relative_humidity_2m")})
     ok_status = F.coalesce((F.col("http_status") >= 200) & (F.col("http_status") <= 299), F.lit(False))
-    usable = ok_status & F.coalesce(decimal_text(t_txt) & decimal_text(rh_txt), F.lit(False))
+    usable = ok_status & F.col("__t").isNotNull() & F.col("__rh").isNotNull()
     return doc.select(
         "site_id", "fetched_at",
-        F.when(usable, t_txt.try_cast("double")).otherwise(F.lit(fallback_t)).alias("t_amb"),
-        F.when(usable, rh_txt.try_cast("double") / 100.0).otherwise(F.lit(fallback_rh)).alias("rh_amb"),
+        F.when(usable, F.col("__t")).otherwise(F.lit(fallback_t)).alias("t_amb"),
+        F.when(usable, F.col("__rh") / 100.0).otherwise(F.lit(fallback_rh)).alias("rh_amb"),
         (~usable).alias("fallback"))
 
 
@@ -64,7 +63,7 @@ def parse_sun_times(payloads: DataFrame) -> DataFrame:
     ISO date-times with a zone.  Among usable responses for one date the
     latest fetch wins, ties the larger sunrise.
     """
-    doc = payloads.withColumn("__doc", _object(F.col("body")))
+    doc = _with_object(payloads)
     rise = _zoned_to_wall(_get(F.col("__doc"), "$.results.sunrise"), F.col("tz"))
     sset = _zoned_to_wall(_get(F.col("__doc"), "$.results.sunset"), F.col("tz"))
     rows = doc.select("site_id", "requested_date", "fetched_at", "tz",

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roostlake.functions.json import json_document, trimmed
-from roostlake.functions.numeric import decimal_text
+from roostlake.functions.json import trimmed, with_json
+from roostlake.functions.numeric import decimal_number
 
 # The nine measurement keys every good line carries, in wire order.
 MEASURES = [
@@ -33,38 +33,32 @@ def _field_as(doc: Column, key: str, type_name: str) -> Column:
 
 
 def _classified(lines: DataFrame, tz: str) -> DataFrame:
-    """Trim, parse strictly, classify and type each line in one projection (no Python).
+    """Trim, parse strictly, classify and type each line (no Python).
 
-    The variant document is built in its own projection and referenced by
-    attribute afterwards, so the parse runs once per line.
+    Whatever several results depend on has its own column in a projection of its own, so each
+    line is parsed once and each number is cast once.
     """
     text = trimmed(F.col("value"))
-    staged = _spread(lines).withColumn("__text", text)
-    staged = staged.withColumn(
-        "__doc", F.when(F.col("__text") != "", json_document(F.col("__text"))))
+    staged = _spread(lines).withColumn("__text", F.when(text != "", text))
+    staged = with_json(staged, F.col("__text"), "__doc")
     doc = F.col("__doc")
-    is_object = doc.isNotNull() & F.col("__text").startswith("{")
     missing = F.array_compact(F.array(*[
         F.when(_field(doc, k).isNull(), F.lit(k)) for k in sorted(MEASURES)
     ]))
-    reason = (F.when(F.col("value").isNull() | (F.col("__text") == ""), "blank")
-              .when(doc.isNull(), "not_json")
-              .when(~is_object, "not_object")
-              .when(F.size(missing) > 0, "missing_key"))
     ts, source = event_time(doc, F.col("ingest_ts"), tz)
-    cols: dict[str, Column] = {"__reason": reason, "__missing": missing,
-                               "ts": ts, "ts_source": source}
-    junk_flags = []
-    for key in MEASURES:
-        raw = _field_as(doc, key, "string")
-        good = decimal_text(raw)
-        cols[key] = F.when(good, raw.try_cast("double"))
-        junk_flags.append(F.when(raw.isNotNull() & ~good, F.lit(key)))
-    cols["junk"] = F.array_sort(F.array_compact(F.array(*junk_flags)))
-    cols["error"] = F.coalesce(_field_as(doc, "error", "array<string>"),
-                               F.array().cast("array<string>"))
-    return staged.select("line_id", "site_id", "ingest_ts", "value",
-                         *[c.alias(n) for n, c in cols.items()])
+    staged = staged.select(
+        "line_id", "site_id", "ingest_ts", "value", ts.alias("ts"), source.alias("ts_source"), missing.alias("__missing"),
+        F.when(F.col("__text").isNull(), "blank").when(doc.isNull(), "not_json")
+        .when(~F.col("__text").startswith("{"), "not_object").alias("__reason"),
+        F.coalesce(_field_as(doc, "error", "array<string>"), F.array().cast("array<string>")).alias("error"),
+        *[_field_as(doc, key, "string").alias(f"__{key}") for key in MEASURES])
+    staged = staged.withColumns({key: decimal_number(F.col(f"__{key}")) for key in MEASURES})
+    known = lambda key: F.coalesce(F.abs(key) < float("inf"), F.lit(False))
+    junk = [F.when(F.col(f"__{key}").isNotNull() & ~known(key), F.lit(key)) for key in sorted(MEASURES)]
+    return staged.select(
+        "line_id", "site_id", "ingest_ts", "value", "ts", "ts_source", "__missing", "error",
+        F.coalesce("__reason", F.when(F.size("__missing") > 0, "missing_key")).alias("__reason"),
+        F.array_compact(F.array(*junk)).alias("junk"), *[F.when(known(key), F.col(key)).alias(key) for key in MEASURES])
 
 
 def _spread(lines: DataFrame) -> DataFrame:

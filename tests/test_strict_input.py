@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from roostlake.functions.numeric import decimal_text, exact_sum
+from roostlake.functions.numeric import decimal_number, exact_sum, finite
 from roostlake.sources.payloads import parse_weather
 from roostlake.sources.sensor_lines import MEASURES, parse_sensor_lines, sensor_line_quarantine
 
@@ -18,25 +18,25 @@ def lines(spark, values):
 
 
 def test_a_line_is_exactly_one_object(spark):
-    values = [GOOD, GOOD + GOOD, GOOD + " garbage", GOOD + "," + GOOD, "\n" + GOOD + "\r", GOOD[:-1] + ', "co2_ppm": 7}', "[1]", "{"]
+    values = [GOOD, GOOD + GOOD, GOOD + " garbage", GOOD + "," + GOOD, "\n" + GOOD + "\r", GOOD[:-1] + ', "co2_ppm": 7}', "[1]", "{", GOOD + ",0]", GOOD + ',0],[{}']
     kept = {r["line_id"] for r in parse_sensor_lines(lines(spark, values)).collect()}
     assert kept == {0, 4, 5}
     reasons = {r["line_id"]: r["reason"] for r in sensor_line_quarantine(lines(spark, values)).collect()}
-    assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 6: "not_object", 7: "not_json"}
+    assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 6: "not_object", 7: "not_json", 8: "not_json", 9: "not_json"}
 
 
 def test_only_finite_decimal_texts_are_numbers(spark):
     texts = ["12", " 12", "12\n", "1e999", "-1.5e3", "nan", "", None]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(decimal_text(F.col("t"))).collect()
-    assert [r[0] for r in rows] == [True, False, False, False, True, False, False, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(finite(decimal_number(F.col("t")))).collect()
+    assert [r[0] for r in rows] == [12.0, None, None, None, -1500.0, None, None, None]
 
 
 def test_weather_bodies_are_read_as_strictly(spark):
     good = '{"current": {"temperature_2m": 20, "relative_humidity_2m": 50}}'
-    bodies = [good, "\n" + good, good + " <html>", good.replace("20", '"1e999"')]
+    bodies = [good, "\n" + good, good + " <html>", good.replace("20", '"1e999"'), good + ",0]"]
     rows = [(i, datetime(2025, 6, 2), 200, b) for i, b in enumerate(bodies)]
     table = spark.createDataFrame(rows, "site_id long, fetched_at timestamp_ntz, http_status int, body string")
-    assert [r["fallback"] for r in parse_weather(table).orderBy("site_id").collect()] == [False, False, True, True]
+    assert [r["fallback"] for r in parse_weather(table).orderBy("site_id").collect()] == [False, False, True, True, True]
 
 
 @pytest.mark.parametrize("values, total", [([0.1] * 10, 1.0), ([9e6, 0.5], 9000000.5), ([1e300, 1.0], 1e300), ([-1e9, None], -1e9), ([None], None)])
