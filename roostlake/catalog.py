@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roostlake.plans import control_rows as control_rows_table
 from roostlake.plans import jobs
 from roostlake.streaming import streams
 from roostlake.session import scratch_path
@@ -353,7 +354,11 @@ def sun_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule(spark: SparkSession, folder: str) -> DataFrame:
     payloads = load(spark, folder, "sun_payloads")
-    return dev.attach_sun_schedule(payloads, pay.parse_sun_times(payloads))
+    return dev.attach_sun_schedule(pay.sun_days(payloads))
+
+
+def shut_doors(spark: SparkSession, folder: str) -> DataFrame:
+    return dev.door_shut_outages(pay.sun_days(load(spark, folder, "sun_payloads")))
 
 
 def targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +422,16 @@ def crowding(spark: SparkSession, folder: str) -> DataFrame:
                              load(spark, folder, "cv_counts"), scratch_path(spark, "crowding-reports"))
 
 
+def published_crowding(spark: SparkSession, folder: str) -> DataFrame:
+    return control_rows_table.publish_crowding(spark, load(spark, folder, "camera_frames"), load(spark, folder, "frame_boxes"),
+                                               load(spark, folder, "cv_counts"), scratch_path(spark, "control"))
+
+
+def published_fan_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    return control_rows_table.publish_fan_speed(spark, ventilation_only(spark, folder), load(spark, folder, "control_patches"),
+                                                scratch_path(spark, "control"))
+
+
 def device_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.device_command_job(load(spark, folder, "control_patches"), load(spark, folder, "switch_events"),
                                    load(spark, folder, "sun_payloads"))

@@ -8,6 +8,8 @@ chain (a per-site ordered scan over window aggregates).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,52 +218,31 @@ def window_classify(windows: DataFrame) -> DataFrame:
 
 # --- Gas fallback chain -------------------------------------------------------------
 
-def impute_gases(windows: DataFrame, p: SensorParams = SensorParams(),
-                 seeds: DataFrame | None = None) -> DataFrame:
-    """Window gas means where JSON-null samples take the previous window's value.
+def next_gases(previous: Sequence[float | None], window, p: SensorParams) -> list[float]:
+    """The gas means of a window whose missing samples take the value of the window before.
 
-    The fallback F of a gas is the previous window's output at the site; with
-    no previous window (and no seed), or for H2S and CO2 when that value is 0,
-    F is the gas's fixed fallback.  Value = (sum of known + nulls * F) / samples,
+    Without a window before, or for H2S and CO2 when its value is 0, they take the gas's fixed fallback.  Means are
     rounded like Python's ``round`` (3 decimals for H2S and NH3, 1 for CO2).
-    ``seeds`` (site_id, h2s_ppm, co2_ppm, nh3_ppm) resume an earlier run.
     """
-    fallback = {"h2s_ppm": p.h2s_fallback, "co2_ppm": p.co2_fallback, "nh3_ppm": p.nh3_fallback}
-    zero_resets = {"h2s_ppm", "co2_ppm"}
-    cols = ["site_id", "window_start", "samples"]
-    for c, _, _ in GASES:
-        cols += [f"{c}_known", f"{c}_nulls"]
-    inputs = windows.select(*cols)
-    seed_df = None
-    if seeds is not None:
-        seed_df = seeds.select("site_id", *[F.col(c).alias(f"seed_{c}") for c, _, _ in GASES])
-
-    def init(seed):
-        if seed is None:
-            return [None, None, None]
-        return [None if _nan(getattr(seed, f"seed_{c}")) else float(getattr(seed, f"seed_{c}"))
-                for c, _, _ in GASES]
-
+    fallbacks = {"h2s_ppm": p.h2s_fallback, "co2_ppm": p.co2_fallback, "nh3_ppm": p.nh3_fallback}
+    values = []
+    for (gas, _, digits), last in zip(GASES, previous):
+        known, nulls = getattr(window, f"{gas}_known"), getattr(window, f"{gas}_nulls")
+        if nulls:
+            known += nulls * (fallbacks[gas] if last is None or (last == 0 and gas != "nh3_ppm") else last)
+        values.append(round(known / window.samples, digits))
+    return values
+
+
+def impute_gases(windows: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
+    """Window gas means with missing samples filled in from window to window, per site."""
     def step(state, row):
-        values = []
-        n = row.samples
-        for i, (c, _, digits) in enumerate(GASES):
-            known = getattr(row, f"{c}_known")
-            nulls = getattr(row, f"{c}_nulls")
-            if nulls:
-                prev = state[i]
-                fb = fallback[c] if prev is None or (c in zero_resets and prev == 0) else prev
-                values.append(round((known + nulls * fb) / n, digits))
-            else:
-                values.append(round(known / n, digits))
+        values = next_gases(state, row, p)
         return values, (row.site_id, row.window_start, *values)
 
-    schema = "site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, nh3_ppm double"
-    return scan_in_order(inputs, ["site_id"], ["window_start"], init, step, schema, seeds=seed_df)
-
-
-def _nan(x) -> bool:
-    return x is None or x != x
+    inputs = windows.select("site_id", "window_start", "samples", *[f"{c}_{part}" for c, _, _ in GASES for part in ("known", "nulls")])
+    return scan_in_order(inputs, ["site_id"], ["window_start"], lambda _: [None] * len(GASES), step,
+                         "site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, nh3_ppm double")
 
 
 # --- Sample-level reports -----------------------------------------------------------

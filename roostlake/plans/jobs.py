@@ -58,15 +58,14 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
     ``seeds``: site_id, seed_h2s_ppm, seed_co2_ppm, seed_nh3_ppm (the last
     window's values), seed_m and seed_minutes (the station's mold state).
     """
-    fallback = {"h2s_ppm": p.h2s_fallback, "co2_ppm": p.co2_fallback, "nh3_ppm": p.nh3_fallback}
-    gases = [(c, d) for c, _, d in sen.GASES]
+    gases = [c for c, _, _ in sen.GASES]
     cols = ["site_id", "window_start", "samples", "temperature_c", "humidity_pct"]
-    for c, _ in gases:
+    for c in gases:
         cols += [f"{c}_known", f"{c}_nulls"]
     cols += [c for c in STATION_PASS if c not in cols]
     seed_df = None
     if seeds is not None:
-        seed_df = seeds.select("site_id", *[f"seed_{c}" for c, _ in gases], "seed_m", "seed_minutes")
+        seed_df = seeds.select("site_id", *[f"seed_{c}" for c in gases], "seed_m", "seed_minutes")
 
     def ok(x):
         return x is not None and x == x
@@ -74,20 +73,12 @@ def station_windows(windows: DataFrame, p: SensorParams = SensorParams(),
     def init(seed):
         if seed is None:
             return [None, None, None, 0.0, 0]
-        return [float(getattr(seed, f"seed_{c}")) if ok(getattr(seed, f"seed_{c}")) else None for c, _ in gases] \
+        return [float(getattr(seed, f"seed_{c}")) if ok(getattr(seed, f"seed_{c}")) else None for c in gases] \
             + [float(seed.seed_m) if ok(seed.seed_m) else 0.0,
                int(seed.seed_minutes) if ok(seed.seed_minutes) else 0]
 
     def step(state, row):
-        vals = []
-        for i, (c, digits) in enumerate(gases):
-            known, nulls = getattr(row, f"{c}_known"), getattr(row, f"{c}_nulls")
-            if nulls:
-                prev = state[i]
-                fb = fallback[c] if prev is None or (c != "nh3_ppm" and prev == 0) else prev
-                vals.append(round((known + nulls * fb) / row.samples, digits))
-            else:
-                vals.append(round(known / row.samples, digits))
+        vals = sen.next_gases(state[:3], row, p)
         m, minutes, *_ = mold_ops.mold_step(state[3], state[4], row.temperature_c, row.humidity_pct, mold_p)
         return vals + [m, minutes], (row.site_id, row.window_start, *vals, m, minutes,
                                      *[getattr(row, c) for c in STATION_PASS])
@@ -361,7 +352,7 @@ def crowding_job(frames: DataFrame, boxes: DataFrame, cv_counts: DataFrame, repo
 
 def device_command_job(patches: DataFrame, switches: DataFrame, sun_payloads: DataFrame) -> DataFrame:
     """Control patches, switch readings and sun times to commands (with outcomes) and light flags."""
-    schedule = dev.attach_sun_schedule(sun_payloads, pay.parse_sun_times(sun_payloads))
+    schedule = dev.attach_sun_schedule(pay.sun_days(sun_payloads))
     # The per-tick targets feed the commands, their outcomes and the light flags;
     # stage them once rather than fold the patch and switch logs three times.
     targets = stage(dev.device_targets(dev.control_ticks(patches, switches), schedule), "device-targets")

@@ -56,8 +56,8 @@ def _zoned_to_wall(text: Column, tz: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), tz, instant.cast("timestamp_ntz"))
 
 
-def parse_sun_times(payloads: DataFrame) -> DataFrame:
-    """Sunrise and sunset per site and requested date, as wall time in the site's zone.
+def sun_days(payloads: DataFrame) -> DataFrame:
+    """Sunrise and sunset per site and requested date, as wall time in the site's zone; NULL if no response was usable.
 
     A response is usable when ``results.sunrise`` and ``results.sunset`` are
     ISO date-times with a zone.  Among usable responses for one date the
@@ -72,5 +72,9 @@ def parse_sun_times(payloads: DataFrame) -> DataFrame:
     best = (rows.groupBy("site_id", "requested_date")
             .agg(F.max_by(F.struct("tz", "sunrise", "sunset"),
                           F.when(usable, F.struct("fetched_at", "sunrise"))).alias("__b")))
-    return best.filter(F.col("__b").isNotNull()).select(
-        "site_id", "requested_date", "__b.tz", "__b.sunrise", "__b.sunset")
+    return best.select("site_id", "requested_date", "__b.tz", "__b.sunrise", "__b.sunset")
+
+
+def parse_sun_times(payloads: DataFrame) -> DataFrame:
+    """The dates of ``sun_days`` for which a response was usable."""
+    return sun_days(payloads).filter("sunrise IS NOT NULL")

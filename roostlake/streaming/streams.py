@@ -165,7 +165,7 @@ def device_command_stream(spark: SparkSession, folder: str, out_dir: str, max_fi
         allowMissingColumns=True)
     tables = BatchTables(spark, out_dir)
     payloads = load(spark, folder, "sun_payloads")
-    schedule = dev.attach_sun_schedule(payloads, pay.parse_sun_times(payloads))
+    schedule = dev.attach_sun_schedule(pay.sun_days(payloads))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.write(batch.select(EVENTS.names), "events", batch_id)

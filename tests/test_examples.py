@@ -93,7 +93,7 @@ def test_sun_times_zones_refetches_and_fallbacks(spark):
     assert times[(1, d(2025, 3, 30))].sunrise == dt.datetime(2025, 3, 30, 7, 10)
     assert times[(1, d(2025, 3, 30))].sunset == dt.datetime(2025, 3, 30, 19, 55)
     assert times[(1, d(2025, 4, 2))].sunrise == dt.datetime(2025, 4, 2, 7, 1)
-    sched = {(r.site_id, r.date): r for r in dev.attach_sun_schedule(payloads, pay.parse_sun_times(payloads)).collect()}
+    sched = {(r.site_id, r.date): r for r in dev.attach_sun_schedule(pay.sun_days(payloads)).collect()}
     assert len(sched) == 5
     moved = sched[(1, d(2025, 4, 1))]
     assert (moved.source, moved.sunrise, moved.sunset) == ("last_good", dt.datetime(2025, 4, 1, 7, 10),
