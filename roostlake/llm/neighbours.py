@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roostlake.session import stage
+
 #: Vectors, and queries, that meet in one task; larger buckets are split into blocks.
 BLOCK = 1024
 
@@ -77,6 +79,31 @@ def _best(k: int):
     return best
 
 
+def _ranked(known: DataFrame, asked: DataFrame, k: int, tables: int, probes: int, seed: int) -> DataFrame:
+    """The best ``k`` of the vectors that each query finds under its ``probes`` nearest axes of each table."""
+    cells = known.withColumn("cell", F.explode(_cells(tables, 1, seed)("vector")))
+    probed = asked.withColumn("cell", F.explode(_cells(tables, probes, seed)("vector")))
+
+    # One small row for each bucket: tables x twice the padded length of a vector.
+    blocks = (cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+              .join(probed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_parts")), "cell"))
+    blocks = F.broadcast(blocks)
+
+    def part(of: str):
+        return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
+
+    cells = (cells.join(blocks, "cell")
+             .select("cell", part("parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"), "id", "vector"))
+    probed = (probed.join(blocks, "cell")
+              .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), part("query_parts").alias("query_part"), "id", "vector"))
+    keys = ["cell", "part", "query_part"]
+    found = (probed.groupBy(*keys).cogroup(cells.groupBy(*keys))
+             .applyInPandas(_best(k), "query_id long, vec_id long, score double"))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12, probes: int = 12,
             seed: int = 7, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query vector.
@@ -84,7 +111,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
     Both tables hold ids and unit vectors.  Each of ``tables`` hash tables turns the vectors by its
     own pseudo-rotation and files every vector under the nearest signed axis.  A query looks under
     its ``probes`` nearest axes in each table, and what it finds there is ranked by the exact
-    inner product of the original vectors in double precision.
+    inner product of the original vectors in double precision.  A query that finds fewer than ``k``
+    vectors, as on small tables, looks under all axes of one table instead, and so at every vector.
 
     Buckets are joined in blocks of at most about ``BLOCK`` vectors and queries, so a vector that
     fills a third of the table is shared out over many tasks; nothing is capped.
@@ -103,26 +131,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
     known, asked = usable(vectors), usable(queries)
     usual = known.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     size = usual["n"] if usual else 0
-    cells = known.where(F.size("vector") == size).withColumn("cell", F.explode(_cells(tables, 1, seed)("vector")))
-    probed = asked.where(F.size("vector") == size).withColumn("cell", F.explode(_cells(tables, probes, seed)("vector")))
-
-    # One small row for each bucket: tables x twice the padded length of a vector.
-    blocks = (cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-              .join(probed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_parts")), "cell"))
-    blocks = F.broadcast(blocks)
-
-    def part(of: str):
-        return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
-
-    cells = (cells.join(blocks, "cell")
-             .select("cell", part("parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"), "id", "vector"))
-    probed = (probed.join(blocks, "cell")
-              .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), part("query_parts").alias("query_part"), "id", "vector"))
-    keys = ["cell", "part", "query_part"]
-    found = (probed.groupBy(*keys).cogroup(cells.groupBy(*keys))
-             .applyInPandas(_best(k), "query_id long, vec_id long, score double"))
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = (found.groupBy("query_id")
-              .agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k).alias("near")))
-    return (ranked.select("query_id", F.posexplode("near").alias("at", "hit"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", "hit.score"))
+    known, asked = (df.where(F.size("vector") == size) for df in (known, asked))
+    found = stage(_ranked(known, asked, k, tables, probes, seed), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stage(asked.join(full, "id", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    axes = 2 << max(0, size - 1).bit_length()
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(_ranked(known, short, k, 1, axes, seed))

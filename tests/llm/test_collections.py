@@ -92,6 +92,18 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("count", [2, 12, 24, 60])
+def test_small_tables_give_all_candidates(spark, count):
+    table = np.random.default_rng(count).normal(size=(count, 5))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(vectors, vectors).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert {q: len(near) for q, near in found.items()} == dict.fromkeys(range(count), min(20, count - 1))
+    if count <= 21:
+        assert all(near == sorted(set(range(count)) - {q}, key=lambda v: -table[v] @ table[q]) for q, near in found.items())
+
+
 def test_nearest_passes_over_unusable_vectors_and_breaks_ties_by_id(spark):
     same = [1.0, 0.0, 0.0]
     rows = [(i, same) for i in range(30, 0, -1)] + [(40, None), (41, [0.0] * 3), (42, [1.0, None, 0.0]), (43, [float("nan"), 1.0, 0.0]), (44, [1.0])]
@@ -118,7 +130,8 @@ def test_longest_rule_judges_a_url(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_clean_documents_once(spark, folder):
-    docs = catalog.table(spark, data_dir(folder), "documents").withColumn("toxicity", F.lit("kept"))
+    docs = catalog.table(spark, data_dir(folder), "documents").withColumns({
+        c: F.lit("kept") for c in ("toxicity", "_id", "_text", "_live", "times", "Leaks", "text_key")})
     for name, step in corpus_pipeline.STAGES:
         before, docs = docs, corpus_pipeline.stage(step(spark, docs, data_dir(folder)), f"test-{name}")
         if name != "pieces":
