@@ -326,6 +326,9 @@ class WordEncoder:
             at, nodes = at[inside], nodes[inside]
             nodes = self.table.follow(nodes, codes[at + length - 1])
             at, nodes = at[nodes > 0], nodes[nodes > 0]
+            if not len(at):
+                longest = max(1, length - 1)
+                break
             whole = self.table.ids[nodes] >= 0
             scores[length, at[whole]], pieces[length, at[whole]] = self.table.scores[nodes[whole]], self.table.ids[nodes[whole]]
         # A character without a piece becomes bytes: one below 128, more than one elsewhere.
