@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roostlake.functions.numeric import window_start
 from roostlake.operators import counts as cnt
 from roostlake.operators import devices as dev
 from roostlake.operators import readings as rd
-from roostlake.operators import sensors as sen
 from roostlake.params import ControlCycleParams, SensorParams
 from roostlake.plans import jobs
 from roostlake.sources import payloads as pay
-from roostlake.sources import sensor_lines as sl
 from roostlake.sources.tables import SCHEMAS, ddl_schema, load
 from roostlake.streaming.common import BatchTables, read_stream, run_to_completion
 
