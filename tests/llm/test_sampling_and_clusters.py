@@ -12,7 +12,6 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roostlake.llm import catalog, resampling
