@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roostlake.plans import control_rows as control_rows_table
 from roostlake.plans import jobs
 from roostlake.streaming import streams
-from roostlake.session import scratch_path
+from roostlake.session import scratch_path, stage
 from roostlake.sources import logs
 from roostlake.operators import counts as cnt
 from roostlake.operators import crowding as crowd
@@ -24,7 +24,9 @@ from roostlake.operators import sensors as sen
 from roostlake.operators import ventilation as vent
 from roostlake.operators.detection import detect_in_pictures, picture_boxes
 from roostlake.operators.pictures import frame_files, frozen_cameras
+from roostlake.operators.houses import daily_feed_water_use, house_outliers
 from roostlake.operators.scenarios import scenario_replay
+from roostlake.operators.sensor_health import sensor_health
 from roostlake.sources import payloads as pay
 from roostlake.sources.files import exported_counts
 from roostlake.sources import sensor_lines as sl
@@ -90,6 +92,14 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sen.late_line_report(parsed_lines(spark, folder))
 
 
+def sensor_days(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_health(parsed_lines(spark, folder))
+
+
+def feed_and_water(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_feed_water_use(windows(spark, folder))
+
+
 # --- Stored readings ----------------------------------------------------------------
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +246,11 @@ def house_days(spark: SparkSession, folder: str) -> DataFrame:
     return rd.daily_house_report(_readings(spark, folder), load(spark, folder, "cv_counts"), _weather(spark, folder))
 
 
+def unusual_houses(spark: SparkSession, folder: str) -> DataFrame:
+    """Houses compared with all others; the report is stored first, as the medians need it three times."""
+    return house_outliers(stage(house_days(spark, folder), "house-days"))
+
+
 def warmer_histories(spark: SparkSession, folder: str) -> DataFrame:
     return scenario_replay(_readings(spark, folder))
 
@@ -401,6 +416,15 @@ def ingested_readings(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sensor_ingest(spark, load(spark, folder, "sensor_lines"), scratch_path(spark, "reading-log"))
 
 
+def backfilled_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the stored log lacks, rebuilt from sensor lines and appended to a copy of the log."""
+    location = scratch_path(spark, "reading-log")
+    logs.append_log(_readings(spark, folder), location, logs.READING_LOG_SCHEMA, logs.READING_LOG_DEFAULTS)
+    added = jobs.backfill_readings(spark, load(spark, folder, "sensor_lines"), location)
+    return added.select("site_id", "window_start", "ts", "temperature_c", "humidity_pct", "h2s_ppm", "co2_ppm", "nh3_ppm",
+                        "feeder_pct", "waterer_pct", "error")
+
+
 def snapshot_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.risk_snapshot_cycle(spark, _readings(spark, folder), load(spark, folder, "cv_counts"),
                                     load(spark, folder, "weather_payloads"), scratch_path(spark, "snapshots"))
@@ -457,3 +481,7 @@ def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def command_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.device_command_stream(spark, folder, scratch_path(spark, "device-stream"))
+
+
+def alarm_log(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.alarm_stream(spark, folder, scratch_path(spark, "alarm-stream"))

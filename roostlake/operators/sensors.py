@@ -235,13 +235,19 @@ def next_gases(previous: Sequence[float | None], window, p: SensorParams) -> lis
 
 
 def impute_gases(windows: DataFrame, p: SensorParams = SensorParams()) -> DataFrame:
-    """Window gas means with missing samples filled in from window to window, per site."""
+    """Window gas means with missing samples filled in from window to window, per site.
+
+    A window that misses no sample depends on none before it.  There a new stretch begins, and a
+    site's stretches are computed side by side.
+    """
     def step(state, row):
         values = next_gases(state, row, p)
         return values, (row.site_id, row.window_start, *values)
 
     inputs = windows.select("site_id", "window_start", "samples", *[f"{c}_{part}" for c, _, _ in GASES for part in ("known", "nulls")])
-    return scan_in_order(inputs, ["site_id"], ["window_start"], lambda _: [None] * len(GASES), step,
+    complete = F.when(F.expr(" AND ".join(f"{c}_nulls = 0" for c, _, _ in GASES)), F.unix_micros(F.col("window_start").cast("timestamp")))
+    stretches = carry_last(inputs.withColumn("__chunk", F.to_date("window_start")), ["site_id"], "__chunk", ["window_start"], {"stretch": complete})
+    return scan_in_order(stretches.drop("__chunk").fillna(-1, ["stretch"]), ["site_id", "stretch"], ["window_start"], lambda _: [None] * len(GASES), step,
                          "site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, nh3_ppm double")
 
 

@@ -190,6 +190,45 @@ def sensor_ingest(spark: SparkSession, lines: DataFrame, reading_log: str,
     return ingested_readings(spark, reading_log).select(*logs.READING_LOG_SCHEMA.names, "date")
 
 
+def missing_readings(readings: DataFrame, stored: DataFrame, seconds: int = 300) -> DataFrame:
+    """The readings without a stored one of their site less than ``seconds`` before or after.
+
+    Times are joined by time slots of that length.  Of a slot only the first and last stored time can
+    matter to its neighbours, so a site's stored readings shrink to three rows per slot.
+    """
+    slot = lambda ts, shift=0: window_start(ts, seconds, shift)
+    slots = (stored.where("ts IS NOT NULL").groupBy("site_id", slot(F.col("ts")).alias("slot"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    near = F.array(F.struct(F.col("slot"), F.col("first").alias("near")), F.struct(slot(F.col("slot"), -1).alias("slot"), F.col("first").alias("near")),
+                   F.struct(slot(F.col("slot"), 1).alias("slot"), F.col("last").alias("near")))
+    near = slots.select(F.col("site_id").alias("near_site"), F.inline(near))
+    length = F.make_dt_interval(secs=F.lit(seconds))
+    # Two times in one slot are always near enough.
+    close = (slot(F.col("near")) == F.col("slot")) | ((F.col("near") > F.col("ts") - length) & (F.col("near") < F.col("ts") + length))
+    return readings.join(near, (F.col("site_id") == F.col("near_site")) & (slot(F.col("ts")) == F.col("slot")) & close, "left_anti")
+
+
+def backfill_readings(spark: SparkSession, lines: DataFrame, reading_log: str, p: SensorParams = SensorParams()) -> DataFrame:
+    """Rebuild readings that never reached the log from the raw sensor lines, and append them.
+
+    All lines take part in carrying distances and gases forward; only windows without a stored
+    reading nearby are added, under new ids.  Stored rows stay as they are, and a second run
+    adds nothing.  Returns the added readings.
+    """
+    readings = readings_from_parsed(sl.parse_sensor_lines(lines, tz=p.tz), p)
+    stored = logs.read_table(spark, reading_log, logs.READING_LOG_SCHEMA)
+    last = 0
+    if stored is not None:
+        readings = missing_readings(readings, stored)
+        last = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    # Ids are given out once and stored, so that a lost task cannot change them.
+    rebuilt = stage(readings.drop("id"), "rebuilt")
+    added = stage(rebuilt.withColumn("id", F.monotonically_increasing_id() + last + 1), "backfill")
+    discard(rebuilt)
+    logs.append_log(added, reading_log, logs.READING_LOG_SCHEMA, logs.READING_LOG_ALL_DEFAULTS)
+    return added
+
+
 QUARANTINE_SCHEMA = ddl_schema("line_id long, site_id long, ingest_ts timestamp_ntz, value string, "
                                "reason string, missing array<string>")
 

@@ -34,7 +34,10 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
 
 
 class BatchTables:
-    """Per-batch tables under one folder: ``<folder>/<name>/batch=<id>``."""
+    """Per-batch tables under one folder: ``<folder>/<name>/batch=<id>``.
+
+    A table can be partitioned by other columns first, so that a batch reads only a part of it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -43,10 +46,10 @@ class BatchTables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def write(self, df: DataFrame, name: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
         (df.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self._path(name)))
+         .partitionBy(*by, "batch").parquet(self._path(name)))
 
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])

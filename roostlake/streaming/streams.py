@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roostlake.operators import alarms as alm
 from roostlake.operators import counts as cnt
 from roostlake.operators import devices as dev
 from roostlake.operators import readings as rd
@@ -128,6 +129,39 @@ def risk_snapshot_stream(spark: SparkSession, folder: str, out_dir: str, max_fil
     return out if out is not None else spark.createDataFrame([], jobs.SNAPSHOT_SCHEMA)
 
 
+# --- Alarms -------------------------------------------------------------------------
+
+FLAGS = ddl_schema("site_id long, id long, ts timestamp_ntz, " + ", ".join(f"{name} boolean" for name in alm.WATCHED) + ", day date")
+RUNS = ddl_schema("site_id long, measure string, critical boolean, start_ts timestamp_ntz, start_id long, readings long, day date")
+
+
+def alarm_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None,
+                 available_now: bool = True) -> DataFrame:
+    """When each house's climate turned critical and when it was over, from readings arriving as files.
+
+    A batch computes anew only the days of its own sites that it has readings of, also when these are
+    late.  Alarms over several days are put together from the runs of each day when the log is read.
+    A batch that is run again replaces what it wrote.  Returns the alarms as they stand.
+    """
+    tables = BatchTables(spark, out_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flags = alm.critical_flags(batch).withColumn("day", F.to_date("ts"))
+        tables.write(flags.hint("rebalance", "day"), "flags", batch_id, by=("day",))
+        known = tables.read_all("flags", FLAGS, batch_id + 1)
+        touched = known.where(F.col("batch") == batch_id).select("site_id", "day").distinct()
+        days = [row.day for row in touched.select("day").distinct().collect()]
+        again = known.where(F.col("day").isin(days)).join(touched, ["site_id", "day"], "left_semi")
+        tables.write(alm.daily_runs(again).hint("rebalance", "day"), "runs", batch_id, by=("day",))
+
+    run_to_completion(read_stream(spark, folder, "sensor_readings", max_files), handle, f"{out_dir}/_checkpoint", available_now)
+    runs = tables.read_all("runs", RUNS)
+    if runs is None:
+        runs = spark.createDataFrame([], RUNS).withColumn("batch", F.lit(0))
+    newest = F.max("batch").over(Window.partitionBy("site_id", "measure", "day"))
+    return alm.alarms(runs.withColumn("newest", newest).where("batch = newest").drop("newest"))
+
+
 # --- Devices ------------------------------------------------------------------------
 
 CONTROL = ddl_schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, "

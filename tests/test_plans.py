@@ -8,7 +8,7 @@ from roostlake import catalog
 from conftest import data_dir
 
 # Whole jobs and streams write tables when called; their plans are checked through the reports.
-WRITES = {"appended_reading_log", "ingested_readings", "snapshot_cycle", "count_log", "crowding",
+WRITES = {"appended_reading_log", "backfilled_readings", "alarm_log", "ingested_readings", "snapshot_cycle", "count_log", "crowding",
           "device_job", "exchanged_log", "published_crowding", "published_fan_speeds", "picture_counts", "quarantined_lines", "reports", "ventilation_only", "count_stream", "ingest_stream", "snapshot_stream", "command_stream"}
 # Reports built on a per-site ordered recurrence (gas fallbacks, mold index, fan rate).
 RECURRENCES = {"gases", "mold_index_table", "mold_summary_table", "mold_assessment_table", "fan_rates",
