@@ -246,8 +246,9 @@ def impute_gases(windows: DataFrame, p: SensorParams = SensorParams()) -> DataFr
 
     inputs = windows.select("site_id", "window_start", "samples", *[f"{c}_{part}" for c, _, _ in GASES for part in ("known", "nulls")])
     complete = F.when(F.expr(" AND ".join(f"{c}_nulls = 0" for c, _, _ in GASES)), F.unix_micros(F.col("window_start").cast("timestamp")))
-    stretches = carry_last(inputs.withColumn("__chunk", F.to_date("window_start")), ["site_id"], "__chunk", ["window_start"], {"stretch": complete})
-    return scan_in_order(stretches.drop("__chunk").fillna(-1, ["stretch"]), ["site_id", "stretch"], ["window_start"], lambda _: [None] * len(GASES), step,
+    so_far = Window.partitionBy("site_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = inputs.withColumn("stretch", F.coalesce(F.last(complete, ignorenulls=True).over(so_far), F.lit(-1)))
+    return scan_in_order(stretches, ["site_id", "stretch"], ["window_start"], lambda _: [None] * len(GASES), step,
                          "site_id long, window_start timestamp_ntz, h2s_ppm double, co2_ppm double, nh3_ppm double")
 
 
