@@ -31,16 +31,22 @@ def term_counts(text: str | None, classes: np.ndarray = _classes()) -> np.ndarra
     return counts
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The places of the terms that occur, and how often they do."""
+    places = np.flatnonzero(counts)
+    return np.stack([places, counts[places]]).astype(np.float32).tobytes()
+
+
 class NeighbourVote:
     """Labelled documents as latent-semantic vectors, and the vote of the nearest.
 
     ``weights`` are inverse document frequencies, ``axes`` the strongest singular directions of
-    the labelled documents' weighted terms.
+    the labelled documents' weighted terms.  ``counts`` has a row of term counts per labelled document.
     """
 
-    def __init__(self, texts: list[str], labels: np.ndarray, size: int = 48, voters: int = 25):
-        counts = self._counts(texts)
-        self.weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+    def __init__(self, counts: np.ndarray, labels: np.ndarray, size: int = 48, voters: int = 25):
+        counts = np.asarray(counts, np.float32)
+        self.weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
         terms = self._terms(counts)
         # Orthogonal iteration: the leading directions without a matrix of all pairs of terms.
         axes = np.random.default_rng(7).standard_normal((terms.shape[1], size)).astype(np.float32)
@@ -49,7 +55,7 @@ class NeighbourVote:
         self.axes = np.ascontiguousarray(axes, np.float32)
         self.known = self._units(terms @ self.axes)
         self.labels = labels.astype(np.float32)
-        self.prior, self.voters = float(labels.mean()), min(voters, len(texts))
+        self.prior, self.voters = float(labels.mean()), min(voters, len(counts))
 
     @staticmethod
     def _counts(texts: list[str | None]) -> np.ndarray:
@@ -86,16 +92,25 @@ def fit_vote(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, doc_id
              text: str = "text", label: str = "quality") -> NeighbourVote | None:
     """Take at most ``sample_rows`` labelled documents, spread evenly by a hash of their id, as voters.
 
-    The bound keeps the broadcast vectors near one megabyte whatever the corpus holds.  Rows with a
+    The bound keeps the broadcast vectors near one megabyte whatever the corpus holds.  Terms are counted
+    where the texts are, so what reaches the driver does not grow with their length.  Rows with a
     null id, label or text are passed over; without any usable row the result is None.
     """
+    @F.arrow_udf("binary")
+    def used_terms(texts: pa.Array) -> pa.Array:
+        return pa.array([_packed(term_counts(text)) for text in texts.to_pylist()], pa.binary())
+
     chosen = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).select(doc_id, F.col(label).alias("_label"))
               .orderBy(F.xxhash64(doc_id), doc_id, "_label").limit(sample_rows))
     rows = (docs.select(doc_id, F.col(text).alias("_text")).where("_text IS NOT NULL")
-            .join(F.broadcast(chosen), doc_id).select("_text", "_label").collect())
+            .join(F.broadcast(chosen), doc_id).select(used_terms("_text").alias("_terms"), "_label").collect())
     if not rows:
         return None
-    return NeighbourVote([r["_text"] for r in rows], np.array([r["_label"] for r in rows], float))
+    counts = np.zeros((len(rows), CLASSES * CLASSES + 1), np.float32)
+    for row, found in zip(counts, rows):
+        places, times = np.frombuffer(found["_terms"], np.float32).reshape(2, -1)
+        row[places.astype(int)] = times
+    return NeighbourVote(counts, np.array([r["_label"] for r in rows], float))
 
 
 def with_quality(docs: DataFrame, vote: NeighbourVote | None, text: str = "text", out: str = "score") -> DataFrame:
