@@ -69,14 +69,14 @@ MOLD_STEP_SCHEMA = ("id long, site_id long, ts timestamp_ntz, temperature_c doub
 
 
 def mold_steps(valid: DataFrame, p: MoldParams = MoldParams(), seeds: DataFrame | None = None,
-               order: tuple[str, ...] = ("ts", "id")) -> DataFrame:
+               order: tuple[str, ...] = ("ts", "id"), keep: tuple[str, ...] = ()) -> DataFrame:
     """Integrate the index per site over rows in ``order`` (one step each).
 
     ``valid`` needs id, site_id, ts, temperature_c, humidity_pct.  ``seeds``
     (site_id, seed_m, seed_minutes) resume an earlier run; without one a site
-    starts at (0, 0).
+    starts at (0, 0).  Columns named in ``keep`` stay in the result.
     """
-    inputs = valid.select("id", "site_id", "ts", "temperature_c", "humidity_pct")
+    inputs = valid.select("id", "site_id", "ts", "temperature_c", "humidity_pct", *keep)
     seed_df = None if seeds is None else seeds.select("site_id", "seed_m", "seed_minutes")
 
     def init(seed):
@@ -91,7 +91,7 @@ def mold_steps(valid: DataFrame, p: MoldParams = MoldParams(), seeds: DataFrame
         return (m, minutes), (row.id, row.site_id, row.ts, row.temperature_c, row.humidity_pct,
                               m, minutes, rate, rhcrit, mmax, bool(fav))
 
-    return scan_in_order(inputs, ["site_id"], list(order), init, step, MOLD_STEP_SCHEMA, seeds=seed_df)
+    return scan_in_order(inputs, ["site_id"], list(order), init, step, MOLD_STEP_SCHEMA, seeds=seed_df, keep=keep)
 
 
 def mold_index(valid: DataFrame, p: MoldParams = MoldParams(), seeds: DataFrame | None = None) -> DataFrame:

@@ -120,9 +120,13 @@ def with_heat_risk(streaks: DataFrame, p: HeatParams = HeatParams(),
     return df.withColumns(cols)
 
 
+def scored_readings(valid: DataFrame, p: HeatParams = HeatParams()) -> DataFrame:
+    """Readings with all their columns and those of the heat indices, the streak and the risk."""
+    return with_heat_risk(with_thi_streak(with_heat_indices(valid), p.thi_threshold, p.interval_minutes, p.lookback), p)
+
+
 def heat_risk(valid: DataFrame, p: HeatParams = HeatParams()) -> DataFrame:
-    streaks = with_thi_streak(with_heat_indices(valid), p.thi_threshold, p.interval_minutes, p.lookback)
-    return with_heat_risk(streaks, p).select("id", "site_id", "ts", "thi", "streak_min", "score", "level")
+    return scored_readings(valid, p).select("id", "site_id", "ts", "thi", "streak_min", "score", "level")
 
 
 def heat_alert_episodes(risk: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roostlake.functions import climate
 from roostlake.operators import mold
 from roostlake.operators import readings as rd
 
@@ -25,10 +26,8 @@ def scenario_replay(readings: DataFrame, scenarios: dict[str, float] | None = No
 
     def replay(name: str, shift: float) -> DataFrame:
         valid = rd.valid_environment(indexed.withColumn("temperature_c", F.col("temperature_c") + shift))
-        heat = rd.heat_risk(valid).select("id", "site_id", "ts", F.col("score").alias("heat_score"), F.col("level").alias("heat_level"))
-        growth = mold.mold_index(valid).select("id", F.col("m").alias("mold_m"), F.col("level").alias("mold_level"))
-        return (heat.join(growth, "id").join(valid.select("id", "cycle_index"), "id")
-                .select(F.lit(name).alias("scenario_name"), "cycle_index", "id", "site_id", "ts",
-                        "heat_score", "heat_level", "mold_m", "mold_level"))
+        scored = rd.scored_readings(mold.mold_steps(valid, keep=("cycle_index",)))
+        return scored.select(F.lit(name).alias("scenario_name"), "cycle_index", "id", "site_id", "ts", F.col("score").alias("heat_score"),
+                             F.col("level").alias("heat_level"), F.col("m").alias("mold_m"), climate.mold_level(F.col("m")).alias("mold_level"))
 
     return reduce(DataFrame.unionByName, [replay(*s) for s in (SCENARIOS if scenarios is None else scenarios).items()])

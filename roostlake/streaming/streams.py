@@ -167,7 +167,7 @@ def alarm_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int
 CONTROL = ddl_schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, "
                      + ", ".join(f"{c} string" for c in dev.CONTROL_DEFAULTS))
 EVENTS = T.StructType(SCHEMAS["control_patches"].fields + SCHEMAS["switch_events"].fields[2:]
-                      + [T.StructField("is_patch", T.BooleanType())])
+                      + [T.StructField("is_patch", T.BooleanType()), T.StructField("day", T.DateType())])
 RESTARTS = ddl_schema("site_id long, restart timestamp_ntz")
 COMMANDS = ddl_schema("site_id long, ts timestamp_ntz, trigger string, patch_id long, device string, "
                       "kind string, value string")
@@ -189,7 +189,7 @@ def device_command_stream(spark: SparkSession, folder: str, out_dir: str, max_fi
 
     A batch computes each of its sites from the earliest new event on, starting from the control
     row before it; what earlier batches said about that time no longer stands.  So the order of
-    arrival does not matter.  Returns every command that stands.
+    arrival does not matter, and only the days since that event are read again.  Returns every command that stands.
     """
     events = read_stream(spark, folder, "control_patches", max_files).withColumn("is_patch", F.lit(True)).unionByName(
         read_stream(spark, folder, "switch_events", max_files).withColumn("is_patch", F.lit(False)),
@@ -199,9 +199,10 @@ def device_command_stream(spark: SparkSession, folder: str, out_dir: str, max_fi
     schedule = dev.attach_sun_schedule(pay.sun_days(payloads))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.write(batch.select(EVENTS.names), "events", batch_id)
+        tables.write(batch.withColumn("day", F.to_date("ts")).select(EVENTS.names), "events", batch_id, by=("day",))
         touched = batch.groupBy("site_id").agg(F.min("ts").alias("restart"))
-        known = tables.read_all("events", EVENTS, batch_id + 1).drop("batch")
+        first_day = batch.agg(F.to_date(F.min("ts"))).first()[0]
+        known = tables.read_all("events", EVENTS, batch_id + 1).filter(F.col("day") >= F.lit(first_day)).drop("batch", "day")
         again = known.join(touched, "site_id").filter(F.col("ts") >= F.col("restart"))
         before = _standing(tables, "control", CONTROL, batch_id)
         if before is not None:
