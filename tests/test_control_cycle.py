@@ -1,5 +1,6 @@
 """The control cycle against a plain loop over the tables, and incremental runs equal to whole runs."""
 import math
+import re
 import tempfile
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -141,3 +142,16 @@ def test_incremental_snapshots_equal_one_run(spark):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in (r[c] for c in cols))
                       for r in rows)
     assert key(split.collect()) == key(whole.collect())
+
+
+def test_reasons_keep_their_wording(spark):
+    number = r"-?\d+(\.\d+)?"
+    notes = [text.replace("#", number) for text in (
+        "cold-start seed # m3/h", "CO2=# ppm -> floor # m3/h", r"CO2 model seed \(no sensor\) -> floor # m3/h",
+        r"heat stress T=# C risk=# -> # m3/h \(base #, boost x#, T_amb=# C, can cool\)",
+        r"humidity RH=#% -> # m3/h \(outdoor AH lower, can dry\)", r"H2S warning # ppm -> boost \+# m3/h",
+        "cold stress T=# C - clamped to CO2 floor # m3/h", "H2S EMERGENCY # ppm - fan at maximum")]
+    rows = [r for folder in ("sf0.001", "odd") for r in catalog.snapshots(spark, data_dir(folder)).select("decision_reason").distinct().collect()]
+    seen = {note for row in rows for note in row.decision_reason.split(" | ")}
+    used = {next(kind for kind in notes if re.fullmatch(kind, note)) for note in seen}
+    assert len(used) >= 5
