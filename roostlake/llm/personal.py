@@ -78,22 +78,25 @@ class CandidateModel:
         return F.transform(F.filter(scored, lambda c: self.score(c["features"]) >= self.threshold), lambda c: c["span"])
 
 
-def fit_candidate_model(docs: DataFrame, text: str = "text", sample_docs: int = 4000, trees: int = 10,
+def fit_candidate_model(docs: DataFrame, text: str = "text", sample_docs: int | None = None, trees: int = 10,
                         precision: float = 0.98) -> CandidateModel | None:
     """Learn which candidates are personal data from what the strict formats confirm.
 
-    Labels come from the texts themselves, out of at most ``sample_docs`` different texts that hold
-    long numbers or addresses, spread evenly over all documents by a hash of the text: confirmed phone numbers and addresses, also in the looser form that the
+    Labels come from all different texts themselves: confirmed phone numbers and addresses, also in the looser form that the
     generators would see (no leading plus, ``(at)`` for ``@``), are examples; other numbers,
-    such as those that fail their check digit, are counterexamples, unless they may be phone numbers themselves.  Half of the candidates fit the
+    such as those that fail their check digit, are counterexamples, unless they may be phone numbers themselves.  Candidates
+    with the same features are counted on executors and weigh as many as they are, so the trees fit a small table however
+    many texts there are.  Half of the candidates fit the
     trees; the other half sets the lowest threshold that reaches ``precision`` there and is at least
     even odds.  Returns None when there are no examples or counterexamples, or no threshold is good enough.
+    ``sample_docs`` limits a quick trial to so many texts, spread evenly by a hash of the text.
     """
     body = F.col("body")
-    texts = docs.select(F.col(text).alias("body")).withColumn("key", F.xxhash64("body"))
-    # Only keys are ordered; the texts of the chosen ones are read afterwards.
-    chosen = texts.where(body.rlike(f"{NUMBER}|@")).select("key").distinct().orderBy("key").limit(sample_docs)
-    rows = texts.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).withColumns(strict_spans(body))
+    rows = docs.select(F.col(text).alias("body")).where(body.rlike(f"{NUMBER}|@")).withColumn("key", F.xxhash64("body"))
+    if sample_docs is not None:
+        # Only keys are ordered; the texts of the chosen ones are read afterwards.
+        rows = rows.join(F.broadcast(rows.select("key").distinct().orderBy("key").limit(sample_docs)), "key", "left_semi")
+    rows = rows.withColumns(strict_spans(body))
     strict = F.concat("email", "ip", "card", "phone")
     loose_phone = F.transform("phone", lambda s: _as_candidate(s, "number", r"^\+[0-9]+[ .-]*", ""))
     loose_mail = F.transform("email", lambda s: _as_candidate(s, "address", "@", " (at) "))
@@ -101,19 +104,22 @@ def fit_candidate_model(docs: DataFrame, text: str = "text", sample_docs: int =
     unclear = lambda c: F.length(digits(c["value"])).between(9, 12) & c["value"].rlike("[0-9][ ().-]+[0-9]")
     others = F.filter(find_spans(body, "number", NUMBER), lambda c: ~overlaps(c, strict) & ~unclear(c))
     labelled = F.concat(*[_examples(body, spans, label) for spans, label in ((loose_phone, 1.0), (loose_mail, 1.0), (others, 0.0))])
-    examples = (rows.select(F.explode(labelled).alias("x")).select("x.label", "x.features")
+    # Copies of a text count once; only their features are shuffled.
+    examples = (rows.select("key", labelled.alias("found")).dropDuplicates(["key"])
+                .select(F.inline("found")).groupBy("label", "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
                 .withColumn("fit", F.pmod(F.xxhash64("features"), F.lit(2)) == 0)
                 .withColumn("vector", array_to_vector("features")).cache())
     try:
         counts = {(r["fit"], r["label"]): r["count"] for r in examples.groupBy("fit", "label").count().collect()}
         if any((part, label) not in counts for part in (True, False) for label in (0.0, 1.0)):
             return None
-        fitted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=trees, maxDepth=3, seed=7).fit(examples.where("fit"))
+        fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=3, seed=7).fit(examples.where("fit"))
         model = CandidateModel([t._call_java("rootNode") for t in fitted.trees], list(fitted.treeWeights), 0.0)
-        held = examples.where("NOT fit").select("label", F.round(model.score(F.col("features")), 3).alias("score"))
+        held = examples.where("NOT fit").select("label", "weight", F.round(model.score(F.col("features")), 3).alias("score"))
         right = wrong = 0
         best = None
-        steps = held.groupBy("score").agg(F.sum("label").alias("right"), F.sum(1 - F.col("label")).alias("wrong"))
+        steps = held.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"),
+                                           F.sum((1 - F.col("label")) * F.col("weight")).alias("wrong"))
         for step in steps.orderBy(F.desc("score")).collect():
             right, wrong = right + step["right"], wrong + step["wrong"]
             if right >= precision * (right + wrong):
