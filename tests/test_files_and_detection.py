@@ -71,3 +71,13 @@ def test_narrow_sensor_scan_is_spread_once(spark):
     plan = parse_sensor_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "hashpartitioning(site_id" in plan
+
+
+def test_wide_sensor_scan_is_spread_before_the_parse(spark):
+    # Made-up lines.  A scan may have many partitions of which few have rows.
+    from roostlake.sources.sensor_lines import parse_sensor_lines
+    lines = spark.createDataFrame([(1, 1, dt.datetime(2025, 6, 3, 10, 0), "{}")],
+                                  "line_id long, site_id long, ingest_ts timestamp_ntz, value string").repartition(64)
+    plan = parse_sensor_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("parseJson") < plan.index("Exchange hashpartitioning")
