@@ -81,3 +81,10 @@ def test_wide_sensor_scan_is_spread_before_the_parse(spark):
     plan = parse_sensor_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.rindex("parseJson") < plan.index("Exchange hashpartitioning")
+
+
+def test_carried_distances_do_not_parse_lines_twice(spark):
+    from conftest import data_dir
+    from roostlake import catalog
+    plan = catalog.distances_filled(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") <= 1
