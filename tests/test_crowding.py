@@ -123,3 +123,12 @@ def test_crowding_job_matches_reports(spark):
         assert r.verdict == verdicts.get(k)
         if k in extremes:
             assert (r.most_occupied, r.least_occupied) == (extremes[k].most_occupied, extremes[k].least_occupied)
+
+
+def test_reports_are_written_by_several_tasks(spark, tmp_path):
+    from roostlake.plans.jobs import crowding_job
+    from roostlake.sources.tables import load
+    tables = [load(spark, data_dir("sf0.01"), name) for name in ("camera_frames", "frame_boxes", "cv_counts")]
+    crowding_job(*tables, str(tmp_path / "reports"))
+    files = list((tmp_path / "reports").rglob("part-*"))
+    assert len({f.name.split("-")[1] for f in files}) > 1
