@@ -1,11 +1,14 @@
 """Broken, repeated and extreme input, made up for the tests."""
 import json
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from roostlake.functions.numeric import decimal_number, exact_sum, finite
+from roostlake.operators.sensor_health import sensor_health
+from roostlake.operators.sensors import repaired_samples, window_aggregates
 from roostlake.sources.payloads import parse_weather
 from roostlake.sources.sensor_lines import MEASURES, parse_sensor_lines, sensor_line_quarantine
 
@@ -25,6 +28,26 @@ def test_a_line_is_exactly_one_object(spark):
     assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 6: "not_object", 7: "not_json", 8: "not_json", 9: "not_json"}
 
 
+def test_a_timestamp_too_large_for_a_time_gives_the_arrival_time(spark):
+    values = [GOOD[:-1] + f', "timestamp": {stamp}}}' for stamp in ("1e30", "-1e30", "0", "null", "true", "[1]")]
+    times = [r["ts"] for r in parse_sensor_lines(lines(spark, values)).orderBy("line_id").collect()]
+    assert times == [datetime(2025, 6, 2)] * 2 + [datetime(1970, 1, 1, 1)] + [datetime(2025, 6, 2)] * 3
+
+
+@pytest.mark.parametrize("report", [lambda parsed: parsed, sensor_health, lambda parsed: window_aggregates(repaired_samples(parsed))])
+def test_java_can_compile_every_step_over_the_lines(spark, report):
+    # An adaptive plan only shows its code once it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        code = report(parse_sensor_lines(lines(spark, [GOOD])))._jdf.queryExecution().explainString(codegen)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # Java leaves larger methods uncompiled; Spark does without them above its own limit.
+    assert sizes and not [size for size in sizes if 8000 < size <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))]
+
+
 def test_only_finite_decimal_texts_are_numbers(spark):
     texts = ["12", " 12", "12\n", "1e999", "-1.5e3", "nan", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(finite(decimal_number(F.col("t")))).collect()
