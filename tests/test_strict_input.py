@@ -34,6 +34,22 @@ def test_a_timestamp_too_large_for_a_time_gives_the_arrival_time(spark):
     assert times == [datetime(2025, 6, 2)] * 2 + [datetime(1970, 1, 1, 1)] + [datetime(2025, 6, 2)] * 3
 
 
+def test_lines_of_plain_numbers_read_like_all_others(spark):
+    fields = ["1", "-0.0", "1e400", "1e-400", "9007199254740993", "0.12345678901234567890123456789012345678901", "null", '"1.5"', '"ERR"', "true", "[1]", "01", "NaN"]
+    tails = ["", ', "timestamp": 1748815338.0160005', ', "timestamp": "1748815338"', ', "error": ["h2s", null, 1]', ', "co2_ppm": null', ', "co2_ppm": "ERR"', ', "nh3" : 1']
+    plain = [GOOD[:-1].replace('"co2_ppm": 1', f'"co2_ppm": {field}') + tail for field in fields for tail in tails]
+    plain += [text.replace('"h2s_ppm": 1', '"h2s": null') for text in plain]
+    # An object inside the line needs a closer look, but changes none of its fields.
+    for report in (lambda df: parse_sensor_lines(df, keep_doc=True), lambda df: sensor_line_quarantine(df).drop("value")):
+        read = [{row["line_id"]: str(row) for row in report(lines(spark, [text + end for text in plain])).collect()} for end in ("}", ', "more": {}}')]
+        assert read[0] == read[1] and read[0]
+
+
+def test_copies_are_dropped_before_each_field_has_a_column(spark):
+    plan = parse_sensor_lines(lines(spark, [GOOD]))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("partial_first(") <= 4
+
+
 @pytest.mark.parametrize("report", [lambda parsed: parsed, sensor_health, lambda parsed: window_aggregates(repaired_samples(parsed))])
 def test_java_can_compile_every_step_over_the_lines(spark, report):
     # An adaptive plan only shows its code once it has run.
